@@ -93,11 +93,11 @@ def ordered_positions(
     checkpoint_dir(spark)
     group_cols, order_cols = list(group_cols), list(order_cols)
     keys = [*group_cols, *order_cols]
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions
     weight = F.col(weight_col).cast("bigint") if weight_col else F.lit(1).cast("bigint")
     ranged = (
         df.withColumn("_w", weight)
-        .repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys])
+        .repartitionByRange(*([n] if n else []), *[F.col(k).asc_nulls_first() for k in keys])
         .sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in keys])
         .withColumn("_part", F.spark_partition_id())
     )

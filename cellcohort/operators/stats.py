@@ -45,7 +45,7 @@ def group_moments(
     return _explode_populations(wide, [group], {"n": "bigint", "mean": "double", "variance": "double"}, populations)
 
 
-def t_test(
+def arm_moments(
     df: DataFrame,
     by: Sequence[str] = (),
     arm: str = "response",
@@ -53,16 +53,9 @@ def t_test(
     populations: Sequence[str] = POPULATIONS,
     value: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Pooled two-sample t-test of arm ``arms[0]`` against ``arms[1]``, per ``by`` group and population.
-
-    ``df`` holds wide rows; ``value`` maps a population to the compared value
-    (default: its count column). Returns ``by``, population, n_a, n_b (rows per
-    arm), df, t_statistic and p_value (unrounded). An empty arm, a NULL value
-    in either arm or df < 1 gives NULL t and p; a zero pooled variance gives
-    NULL t, and p = 0 when the means differ. Rows of other arms are ignored.
-    Rows are independent observations: repeated samples of a subject are not
-    paired, and no multiple-test correction is applied.
-    """
+    """Per ``by`` group: rows per arm and, per population and arm, the non-NULL count, mean and
+    population variance of the compared value (default: the count column). One aggregation,
+    combined map-side; this is all the state a t-test needs."""
     a, b = arms
     values = {p: (value or {}).get(p, F.col(p)).cast("double") for p in populations}
     in_a, in_b = F.col(arm) == F.lit(a), F.col(arm) == F.lit(b)
@@ -75,8 +68,14 @@ def t_test(
                 F.avg(sel).alias(f"{p}__mean_{tag}"),
                 F.var_pop(sel).alias(f"{p}__var_{tag}"),
             ]
-    wide = df.groupBy(*by).agg(*aggs)
-    cols = [*by, F.col("_rows_a").alias("_rows_a"), F.col("_rows_b").alias("_rows_b")]
+    return df.groupBy(*by).agg(*aggs)
+
+
+def t_test_from_moments(
+    wide: DataFrame, by: Sequence[str] = (), populations: Sequence[str] = POPULATIONS
+) -> DataFrame:
+    """Finish the t-test from ``arm_moments``: one row per group and population."""
+    cols = [*by, F.col("_rows_a"), F.col("_rows_b")]
     for p in populations:
         complete_a = F.col(f"{p}__nv_a") == F.col("_rows_a")
         complete_b = F.col(f"{p}__nv_b") == F.col("_rows_b")
@@ -88,32 +87,39 @@ def t_test(
             dof.alias(f"{p}__df"),
             F.when(ok, t).alias(f"{p}__t_statistic"),
             F.when(ok, pv).alias(f"{p}__p_value"),
+            F.col("_rows_a").alias(f"{p}__n_a"),
+            F.col("_rows_b").alias(f"{p}__n_b"),
         ]
-    for p in populations:
-        cols += [F.col("_rows_a").alias(f"{p}__n_a"), F.col("_rows_b").alias(f"{p}__n_b")]
     tested = wide.select(*cols)
     fields = {"n_a": "bigint", "n_b": "bigint", "df": "bigint", "t_statistic": "double", "p_value": "double"}
     return _explode_populations(tested, list(by), fields, populations)
 
 
-def compare_response(
+def t_test(
     df: DataFrame,
     by: Sequence[str] = (),
     arm: str = "response",
     arms: tuple[str, str] = ARMS,
     populations: Sequence[str] = POPULATIONS,
     value: Mapping[str, Column] | None = None,
-    alpha: float = ALPHA,
-    places: int = 4,
-    label: bool = True,
 ) -> DataFrame:
-    """The responder comparison: t-test per population with rounded p, flag and label.
+    """Pooled two-sample t-test of arm ``arms[0]`` against ``arms[1]``, per ``by`` group and population.
 
-    Columns: ``by``, population, n_no, n_yes, t_statistic, p_value (rounded
-    half-to-even to ``places``), significant (rounded p < alpha, false when
-    NULL) and, if ``label``, the figure label ``<population>\\np=<p>``.
+    ``df`` holds wide rows; ``value`` maps a population to the compared value
+    (default: its count column). Returns ``by``, population, n_a, n_b (rows per
+    arm), df, t_statistic and p_value (unrounded). An empty arm, a NULL value
+    in either arm or df < 1 gives NULL t and p; a zero pooled variance gives
+    NULL t, and p = 0 when the means differ. Rows of other arms are ignored.
+    Rows are independent observations: repeated samples of a subject are not
+    paired, and no multiple-test correction is applied.
     """
-    tested = t_test(df, by, arm, arms, populations, value)
+    return t_test_from_moments(arm_moments(df, by, arm, arms, populations, value), by, populations)
+
+
+def report_comparison(
+    tested: DataFrame, by: Sequence[str] = (), alpha: float = ALPHA, places: int = 4, label: bool = True
+) -> DataFrame:
+    """Round p half-to-even, flag significance and add the figure label to a ``t_test`` result."""
     p = round_half_even("p_value", places)
     out = tested.select(
         *by,
@@ -128,6 +134,27 @@ def compare_response(
     return out
 
 
+def compare_response(
+    df: DataFrame,
+    by: Sequence[str] = (),
+    arm: str = "response",
+    arms: tuple[str, str] = ARMS,
+    populations: Sequence[str] = POPULATIONS,
+    value: Mapping[str, Column] | None = None,
+    alpha: float = ALPHA,
+    places: int = 4,
+    label: bool = True,
+) -> DataFrame:
+    """The responder comparison: t-test per population with rounded p, flag and label.
+
+    Columns: ``by``, population, n_no, n_yes, t_statistic, p_value (rounded
+    half-to-even to ``places``), significant (rounded p < alpha, false when
+    NULL) and, if ``label``, the figure label ``<population>\\np=<p>``.
+    """
+    tested = t_test(df, by, arm, arms, populations, value)
+    return report_comparison(tested, by, alpha, places, label)
+
+
 def _lerp(lo: Column, hi: Column, frac: Column) -> Column:
     """Linear interpolation between two order statistics, in NumPy's arithmetic form."""
     diff = hi - lo

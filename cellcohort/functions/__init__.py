@@ -9,8 +9,10 @@ from cellcohort.functions.stats import (
     two_sided_p,
 )
 from cellcohort.functions.checks import declared_length, null_safe_key, outside_int32
+from cellcohort.functions.sketches import approx_distinct
 
 __all__ = [
+    "approx_distinct",
     "declared_length",
     "format_p_label",
     "null_safe_key",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellcohort.functions.sketches import approx_distinct
 from cellcohort.operators import composition, stats
 from cellcohort.operators import warehouse as wh
 from cellcohort.schema import BASELINE_TIME, POPULATIONS
@@ -17,11 +18,9 @@ def subjects_per_condition(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_subjects_per_condition(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct stored subjects per condition (HyperLogLog++, 1% target error)."""
+    """Estimated distinct stored subjects per condition, from HyperLogLog sketches."""
     subjects = read_table(spark, tables_dir, "subjects")
-    return subjects.groupBy("condition").agg(
-        F.approx_count_distinct("subject_id", 0.01).cast("double").alias("approx_subjects")
-    )
+    return subjects.groupBy("condition").agg(approx_distinct("subject_id").alias("approx_subjects"))
 
 
 def subjects_per_condition_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -109,3 +109,22 @@ def new_subject_keys(sheet: DataFrame, stored_subjects: DataFrame) -> DataFrame:
     top = stored_subjects.agg(F.max("subject_id")).first()[0] or 0
     keyed = dense_keys(new, ["subject_name"], "subject_id", int(top))
     return keyed.select("subject_name", "subject_id")
+
+
+def fresh_load(sheet: DataFrame) -> dict[str, DataFrame]:
+    """All five tables of a fresh load of ``sheet``, keyed consistently with one another.
+
+    Each dimension and the keyed lines are computed once and shared by the
+    tables that refer to them.
+    """
+    project_dim = projects(sheet)
+    treatment_dim = treatments(sheet)
+    subject_keys = subject_tuples(sheet)
+    keyed = keyed_lines(sheet)
+    return {
+        "projects": project_dim,
+        "treatments": treatment_dim,
+        "subjects": subjects(sheet, project_dim, subject_keys),
+        "samples": samples(sheet, keyed, subject_keys, treatment_dim),
+        "cell_counts": cell_counts(sheet, keyed),
+    }

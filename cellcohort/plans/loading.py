@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellcohort.operators import normalize, profiling
+from cellcohort.schema import FOREIGN_KEYS, PRIMARY_KEYS
 from cellcohort.session import work_dir
+from cellcohort.sources import catalog
 from cellcohort.sources.tables import read_table, sample_sheet, warehouse
 
 
@@ -92,3 +96,40 @@ def cohort_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_cohort_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct samples and subjects per project."""
     return profiling.approx_cohort_sizes(sample_sheet(spark, tables_dir))
+
+
+def catalog_load(
+    spark: SparkSession, tables_dir: str, database: str | None = None, location: str | None = None
+) -> DataFrame:
+    """Load all sheets as a fresh warehouse into catalog tables, then report on the tables read back by name.
+
+    Creates ``database`` (default: a new name) with the five typed tables under
+    ``location`` (default: a new folder under the checkpoint folder), appends
+    the normalized tables, and returns per table: ``rows``, ``distinct_keys``
+    and ``orphan_references`` (non-NULL references to no parent row).
+    """
+    location = location or work_dir(spark, "catalog")
+    database = database or f"cellcohort_{location.rsplit('-', 1)[-1]}"
+    catalog.create_warehouse(spark, database, location)
+    catalog.append_all(normalize.fresh_load(sample_sheet(spark, tables_dir)), database)
+    stored = catalog.read_warehouse(spark, database)
+    zero = F.lit(0).cast("bigint")
+    parts = [
+        stored[table].agg(
+            F.lit(table).alias("table_name"),
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct(key).alias("distinct_keys"),
+            zero.alias("orphan_references"),
+        )
+        for table, key in PRIMARY_KEYS.items()
+    ]
+    parts += [
+        stored[child]
+        .where(F.col(column).isNotNull())
+        .join(stored[parent].select(F.col(parent_key).alias(column)), column, "left_anti")
+        .agg(F.lit(child).alias("table_name"), zero.alias("rows"), zero.alias("distinct_keys"), F.count(F.lit(1)).alias("orphan_references"))
+        for child, column, parent, parent_key in FOREIGN_KEYS
+    ]
+    return reduce(DataFrame.unionByName, parts).groupBy("table_name").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("rows", "distinct_keys", "orphan_references")]
+    )

@@ -163,3 +163,25 @@ WITH lines AS {LINES}
 SELECT sheet, line_no, 'null_name' AS rule FROM lines WHERE project IS NULL OR subject IS NULL OR treatment IS NULL
 UNION ALL SELECT sheet, line_no, 'too_long' FROM lines WHERE coalesce({_TOO_LONG}, false)
 UNION ALL SELECT sheet, line_no, 'out_of_range' FROM lines WHERE coalesce({_OUT_OF_RANGE}, false)"""
+
+CATALOG_LOAD_SQL = f"""
+WITH p AS ({NORMALIZE_PROJECTS_SQL}),
+t AS ({NORMALIZE_TREATMENTS_SQL}),
+s AS ({NORMALIZE_SUBJECTS_SQL}),
+sa AS ({NORMALIZE_SAMPLES_SQL}),
+c AS ({NORMALIZE_CELL_COUNTS_SQL})
+SELECT 'projects' AS table_name, count(*) AS rows, count(DISTINCT project_id) AS distinct_keys,
+  0 AS orphan_references FROM p
+UNION ALL
+SELECT 'treatments', count(*), count(DISTINCT treatment_id), 0 FROM t
+UNION ALL
+SELECT 'subjects', count(*), count(DISTINCT subject_id),
+  (SELECT count(*) FROM s WHERE project_id IS NOT NULL AND project_id NOT IN (SELECT project_id FROM p)) FROM s
+UNION ALL
+SELECT 'samples', count(*), count(DISTINCT sample_id),
+  (SELECT count(*) FROM sa WHERE subject_id IS NOT NULL AND subject_id NOT IN (SELECT subject_id FROM s))
+  + (SELECT count(*) FROM sa WHERE treatment_id IS NOT NULL AND treatment_id NOT IN (SELECT treatment_id FROM t))
+FROM sa
+UNION ALL
+SELECT 'cell_counts', count(*), count(DISTINCT cell_count_id),
+  (SELECT count(*) FROM c WHERE sample_id IS NOT NULL AND sample_id NOT IN (SELECT sample_id FROM sa)) FROM c"""

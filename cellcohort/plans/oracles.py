@@ -58,6 +58,7 @@ def oracle_sql() -> dict[str, str]:
         "normalize_subjects": l.NORMALIZE_SUBJECTS_SQL,
         "normalize_samples": l.NORMALIZE_SAMPLES_SQL,
         "normalize_cell_counts": l.NORMALIZE_CELL_COUNTS_SQL,
+        "catalog_load": l.CATALOG_LOAD_SQL,
         "surrogate_keys": l.SURROGATE_KEYS_SQL,
         "stored_name_matches": l.STORED_NAME_MATCHES_SQL,
         "batch_violations": l.BATCH_VIOLATIONS_SQL,

@@ -29,6 +29,7 @@ def oracle_sql() -> dict[str, str]:
         "responder_share_by_treatment": s.RESPONDER_SHARE_BY_TREATMENT_SQL,
         "frequency_summary": s.FREQUENCY_SUMMARY_SQL,
         "baseline_from_sheet": s.BASELINE_FROM_SHEET_SQL,
+        "frequency_change_from_baseline": s.FREQUENCY_CHANGE_FROM_BASELINE_SQL,
         "deduplicate_sheet": s.DEDUPLICATE_SHEET_SQL,
         "stream_sheet_ingest": s.DEDUPLICATE_SHEET_SQL,
         "stream_relative_frequencies": s.STREAM_RELATIVE_FREQUENCIES_SQL,

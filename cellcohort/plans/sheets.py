@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cellcohort.functions.counts import percentage, total_count
 from cellcohort.operators import composition, stats
+from cellcohort.operators.longitudinal import change_from_baseline
 from cellcohort.operators.cohort import baseline_condition, select_cohort
 from cellcohort.schema import POPULATIONS
 from cellcohort.session import work_dir
@@ -198,3 +199,12 @@ def baseline_from_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_lines(
         sheet.select("sheet", "line_no", "subject", "sample", "age", "sex", "response", "project")
     )
+
+
+def frequency_change_from_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per subject's later sheet line and population: the change in percentage since the subject's baseline.
+
+    Distinct lines only; a subject is a (project, subject) pair and its baseline the mean
+    percentage over its lines at time 0.
+    """
+    return change_from_baseline(sample_sheet(spark, tables_dir))

@@ -209,3 +209,23 @@ STREAM_RELATIVE_FREQUENCIES_SQL = "\nUNION ALL\n".join(
 STREAM_COMPARE_COUNTS_SQL = _compare(
     _long(f"(SELECT DISTINCT * FROM sample_sheet WHERE {DEFAULT_COHORT})", "response")
 )
+
+
+FREQUENCY_CHANGE_FROM_BASELINE_SQL = f"""
+WITH w AS (
+  SELECT project, subject, sheet, line_no, sample, treatment, response, time_from_treatment_start,
+    {", ".join(f"CAST({p} AS DOUBLE) / NULLIF({TOTAL}, 0) * 100 AS {p}" for p in POPULATIONS)}
+  FROM (SELECT DISTINCT * FROM sample_sheet)
+  WHERE project IS NOT NULL AND subject IS NOT NULL AND time_from_treatment_start IS NOT NULL
+),
+b AS (
+  SELECT project, subject, {", ".join(f"avg({p}) AS b_{p}" for p in POPULATIONS)}
+  FROM w WHERE time_from_treatment_start = 0 GROUP BY project, subject
+)
+{" UNION ALL ".join(
+    f"""SELECT w.project, w.subject, sheet, line_no, sample, treatment, response, time_from_treatment_start,
+  '{p}' AS population, b.b_{p} AS baseline_percentage, w.{p} AS percentage, w.{p} - b.b_{p} AS change
+FROM w JOIN b ON w.project = b.project AND w.subject = b.subject WHERE time_from_treatment_start > 0
+"""
+    for p in POPULATIONS
+)}"""

@@ -87,3 +87,29 @@ def test_relative_frequencies_plan_has_no_shuffle_and_prunes_columns(spark, data
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     read_schema = plan[plan.index("ReadSchema"):].split("\n")[0]
     assert "notes" not in read_schema and "subject" not in read_schema
+
+
+def test_change_from_baseline_averages_baselines_and_skips_subjects_without_one(spark):
+    from cellcohort.operators.longitudinal import change_from_baseline
+
+    ddl = (
+        "project string, subject string, sheet string, line_no int, sample string, treatment string, "
+        "response string, time_from_treatment_start int, b_cell bigint, cd8_t_cell bigint, cd4_t_cell bigint, "
+        "nk_cell bigint, monocyte bigint"
+    )
+    rows = [
+        ("p1", "s1", "a", 2, "x1", "tr1", "y", 0, 10, 20, 30, 20, 20),
+        ("p1", "s1", "a", 3, "x2", "tr1", "y", 0, 30, 20, 10, 20, 20),
+        ("p1", "s1", "a", 4, "x3", "tr1", "y", 7, 50, 10, 10, 10, 20),
+        ("p1", "s1", "a", 5, "x4", "tr1", "y", 14, None, 10, 10, 10, 20),  # a missing count
+        ("p2", "s1", "b", 2, "y1", "tr1", "n", 7, 1, 1, 1, 1, 1),  # same name, other project: no baseline
+        ("p1", "s2", "b", 3, "z1", "tr1", "n", 0, 0, 0, 0, 0, 0),  # all-zero baseline
+        ("p1", "s2", "b", 4, "z2", "tr1", "n", 21, 1, 1, 1, 1, 1),
+    ]
+    out = change_from_baseline(spark.createDataFrame(rows, ddl))
+    got = {(r["sample"], r["population"]): (r["baseline_percentage"], r["percentage"], r["change"]) for r in out.collect()}
+    assert len(got) == 15
+    assert got[("x3", "b_cell")] == (20.0, 50.0, 30.0)
+    assert got[("x3", "cd4_t_cell")] == (20.0, 10.0, -10.0)
+    assert got[("x4", "b_cell")] == (20.0, None, None)
+    assert got[("z2", "b_cell")] == (None, 20.0, None)

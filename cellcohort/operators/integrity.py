@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cellcohort.functions.checks import declared_length, outside_int32
 from cellcohort.schema import CASCADES, FOREIGN_KEYS, INT_COLUMNS, PRIMARY_KEYS, TEXT_LIMITS, UNIQUE_NAMES
+from cellcohort.session import checkpoint_dir
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -120,7 +121,12 @@ def cascade_delete(
     tables; tables outside the cascade are returned unchanged.
     """
     key = PRIMARY_KEYS[table]
-    deleted_keys: dict[str, DataFrame] = {table: tables[table].where(condition).select(F.col(key).alias("_k")).distinct()}
+    checkpoint_dir(tables[table].sparkSession)
+    # Each level's deleted keys are written once: the next level, the listing and the remaining
+    # table all read them, and a large delete would otherwise recompute the whole chain above it.
+    deleted_keys: dict[str, DataFrame] = {
+        table: tables[table].where(condition).select(F.col(key).alias("_k")).distinct().checkpoint(eager=True)
+    }
     removed = {table: tables[table].where(F.coalesce(condition, F.lit(False)))}
     for parent, parent_key, child, ref in CASCADES:
         if parent not in deleted_keys or child not in tables:
@@ -128,7 +134,7 @@ def cascade_delete(
         gone = deleted_keys[parent]
         rows = tables[child].join(gone, tables[child][ref] == gone["_k"], "left_semi")
         removed[child] = rows
-        deleted_keys[child] = rows.select(F.col(PRIMARY_KEYS[child]).alias("_k")).distinct()
+        deleted_keys[child] = rows.select(F.col(PRIMARY_KEYS[child]).alias("_k")).distinct().checkpoint(eager=True)
     remaining = dict(tables)
     listing = []
     for t, rows in removed.items():

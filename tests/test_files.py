@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import csv
 import datetime
+import glob
+import os
 from collections import Counter
 
 import pytest
 
 from cellcohort.plans import files
 from cellcohort.schema import SHEET_COLUMNS, SHEET_TYPES
+from cellcohort.sources.csv_files import EmptyInputError, MissingColumnsError, read_csv
 from cellcohort.sources.sheet_files import SHEET_MISSING_TOKENS, file_errors, parse_files
 from cellcohort.streaming import jobs as streams
 
@@ -116,3 +119,37 @@ def test_streamed_files_give_the_batch_rows_and_resume(spark, data_root, scratch
     assert Counter(map(tuple, again.select(*cols).collect())) == want
     errors = spark.read.parquet(f"{out}/errors").select("file_id", "file_name", "error", "missing")
     assert sorted(map(tuple, errors.collect())) == sorted(map(tuple, files.sheet_file_errors(spark, tables_dir).collect()))
+
+
+def _write_text(folder: str, text: str) -> str:
+    os.makedirs(folder, exist_ok=True)
+    with open(f"{folder}/input.csv", "w", encoding="utf-8") as fh:
+        fh.write(text)
+    return folder
+
+
+def test_headed_csv_errors_are_distinct(spark, scratch):
+    empty = _write_text(f"{scratch}/empty", "")
+    with pytest.raises(EmptyInputError):
+        read_csv(spark, empty, ["sample"])
+    semicolons = _write_text(f"{scratch}/semicolons", "sample;b_cell\ns1;10\n")
+    with pytest.raises(MissingColumnsError):
+        read_csv(spark, semicolons, ["sample", "b_cell"])
+    assert issubclass(MissingColumnsError, KeyError)
+
+
+def test_headed_csv_binds_by_name_and_maps_missing_tokens(spark, scratch):
+    folder = _write_text(f"{scratch}/ok", 'b_cell,sample,note\n7.0,"s,1",none\nNA,s2,NULL\n')
+    rows = read_csv(spark, folder, ["sample", "b_cell"], {"b_cell": "bigint"}).collect()
+    got = sorted((r["sample"], r["b_cell"], r["note"]) for r in rows)
+    assert got == [("s,1", 7, "none"), ("s2", None, None)]
+
+
+def test_csv_roundtrip_writes_a_headed_file_and_reads_it_back(spark, data_root, scratch):
+    out = f"{scratch}/frequencies"
+    back = files.csv_roundtrip(spark, f"{data_root}/sf0.001", out)
+    assert back.columns == ["sample", "total_count", "population", "count", "percentage"]
+    parts = glob.glob(f"{out}/*.csv")
+    assert parts
+    with open(parts[0], encoding="utf-8") as fh:
+        assert fh.readline().strip() == "sample,total_count,population,count,percentage"

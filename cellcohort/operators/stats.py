@@ -304,3 +304,36 @@ def box_points(
     return joined.withColumn("is_outlier", (v < F.col("_lo_fence")) | (v > F.col("_hi_fence"))).drop(
         "_lo_fence", "_hi_fence"
     )
+
+
+def compare_subject_means(
+    lines: DataFrame,
+    subject_key: Sequence[str] = ("project", "subject"),
+    arm: str = "response",
+    arms: tuple[str, str] = ARMS,
+    populations: Sequence[str] = POPULATIONS,
+    value: Mapping[str, Column] | None = None,
+    alpha: float = ALPHA,
+    places: int = 4,
+) -> DataFrame:
+    """The responder comparison with one observation per subject and arm: the mean of the
+    subject's non-NULL values, so repeated samples of a subject do not count as independent.
+
+    ``lines`` holds wide rows, one per distinct line, with ``subject_key`` and ``arm`` set.
+    Per population, subjects without a value are left out, so a missing count removes one
+    observation instead of blanking the test. Columns as ``compare_response`` with
+    n_no and n_yes counting subjects.
+    """
+    key = list(subject_key)
+    values = {p: (value or {}).get(p, F.col(p)).cast("double") for p in populations}
+    subjects = (
+        lines.where(F.col(arm).isin(*arms))
+        .groupBy(*key, arm)
+        .agg(*[F.avg(v).alias(p) for p, v in values.items()])
+    )
+    pairs = F.array(*[F.struct(F.lit(p).alias("_population"), F.col(p).alias("_v")) for p in populations])
+    long = subjects.select(arm, F.inline(pairs)).where(F.col("_v").isNotNull())
+    tested = t_test(long, ["_population"], arm, arms, ["_v"]).select(
+        F.col("_population").alias("population"), "n_a", "n_b", "df", "t_statistic", "p_value"
+    )
+    return report_comparison(tested, (), alpha, places, label=True)

@@ -91,6 +91,18 @@ def compare_percentages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.compare_response(cohort, value=percentage_values())
 
 
+def compare_counts_per_subject(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The default-cohort responder comparison on counts with one mean per subject and arm.
+
+    Distinct lines only; a subject is a (project, subject) pair, and missing counts drop out
+    of their population's test rather than blanking it.
+    """
+    cohort = select_cohort(sample_sheet(spark, tables_dir)).where(
+        F.col("project").isNotNull() & F.col("subject").isNotNull()
+    )
+    return stats.compare_subject_means(distinct_lines(cohort))
+
+
 def compare_all_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The comparison on counts for every (condition, treatment, sample_type) cohort in one pass."""
     keys = ["condition", "treatment", "sample_type"]

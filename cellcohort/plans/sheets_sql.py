@@ -229,3 +229,16 @@ FROM w JOIN b ON w.project = b.project AND w.subject = b.subject WHERE time_from
 """
     for p in POPULATIONS
 )}"""
+
+
+COMPARE_COUNTS_PER_SUBJECT_SQL = _compare(
+    "SELECT * FROM ("
+    + _long(
+        f"""(SELECT project, subject, response, {", ".join(f"avg({p}) AS {p}" for p in POPULATIONS)}
+  FROM (SELECT DISTINCT * FROM sample_sheet WHERE {DEFAULT_COHORT}
+        AND project IS NOT NULL AND subject IS NOT NULL AND response IN ('y', 'n'))
+  GROUP BY project, subject, response)""",
+        "response",
+    )
+    + ") WHERE v IS NOT NULL"
+)

@@ -30,6 +30,15 @@ def two_sided_p(t: Column | str, df: Column | str) -> Column:
     return F.when(t.isNotNull() & (df >= 1), beta.cast("double"))
 
 
+def normal_two_sided_p(z: Column | str) -> Column:
+    """Two-sided standard-normal probability ``2 P(Z > |z|) = erfc(|z| / sqrt 2)``, via Commons Math."""
+    z = _col(z).cast("double")
+    erfc = F.call_function(
+        "try_reflect", F.lit("org.apache.commons.math3.special.Erf"), F.lit("erfc"), F.abs(z) / F.lit(2.0**0.5)
+    )
+    return F.when(z.isNotNull(), erfc.cast("double"))
+
+
 def pooled_t_test(
     n_a: Column | str,
     mean_a: Column | str,

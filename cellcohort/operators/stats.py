@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellcohort.functions.stats import format_p_label, pooled_t_test, round_half_even, significant
+from cellcohort.functions.stats import format_p_label, normal_two_sided_p, pooled_t_test, round_half_even, significant
 from cellcohort.operators.ranking import join_small, ordered_positions
 from cellcohort.schema import ALPHA, ARMS, POPULATIONS
 
@@ -337,3 +337,49 @@ def compare_subject_means(
         F.col("_population").alias("population"), "n_a", "n_b", "df", "t_statistic", "p_value"
     )
     return report_comparison(tested, (), alpha, places, label=True)
+
+
+def rank_sum_test(
+    long_df: DataFrame,
+    by: Sequence[str] = ("population",),
+    arm: str = "response",
+    arms: tuple[str, str] = ARMS,
+    value: str = "value",
+) -> DataFrame:
+    """Mann-Whitney rank-sum test of arm ``arms[0]`` against ``arms[1]`` per ``by`` group.
+
+    Ranks are mid-ranks over both arms (ties share their average rank), taken from the
+    distributed ordering of each group's distinct values, so no group is sorted in one task.
+    Returns ``by``, n_a, n_b, u_statistic (U of arm a), z_statistic (normal approximation with
+    tie and continuity correction, sign of U - n_a n_b / 2) and the two-sided p_value. NULL
+    values are left out; an empty arm or all-tied values give NULL z and p.
+    """
+    by = list(by)
+    a, b = arms
+    kept = long_df.where(F.col(value).isNotNull() & F.col(arm).isin(a, b))
+    distinct = kept.groupBy(*by, F.col(value).cast("double").alias("_v")).agg(
+        F.count_if(F.col(arm) == a).alias("_ca"), F.count(F.lit(1)).alias("_c")
+    )
+    placed = ordered_positions(distinct, by, ["_v"], "_c")
+    mid_rank = (F.col("_first") + F.col("_last")).cast("double") / F.lit(2.0)
+    sums = placed.groupBy(*by).agg(
+        F.sum("_ca").cast("double").alias("_na"),
+        F.sum("_c").cast("double").alias("_n"),
+        F.sum(F.col("_ca") * mid_rank).alias("_ra"),
+        F.sum(F.pow(F.col("_c").cast("double"), 3) - F.col("_c")).alias("_ties"),
+    )
+    n_a, n = F.col("_na"), F.col("_n")
+    n_b = n - n_a
+    u = F.col("_ra") - n_a * (n_a + 1) / F.lit(2.0)
+    shift = u - n_a * n_b / F.lit(2.0)
+    variance = n_a * n_b / F.lit(12.0) * ((n + 1) - F.col("_ties") / (n * (n - 1)))
+    ok = (n_a > 0) & (n_b > 0) & (variance > 0)
+    z = F.when(ok, F.signum(shift) * F.greatest(F.abs(shift) - F.lit(0.5), F.lit(0.0)) / F.sqrt(variance))
+    return sums.select(
+        *by,
+        n_a.cast("bigint").alias("n_a"),
+        n_b.cast("bigint").alias("n_b"),
+        u.alias("u_statistic"),
+        z.alias("z_statistic"),
+        normal_two_sided_p(z).alias("p_value"),
+    )

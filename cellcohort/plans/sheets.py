@@ -103,6 +103,25 @@ def compare_counts_per_subject(spark: SparkSession, tables_dir: str) -> DataFram
     return stats.compare_subject_means(distinct_lines(cohort))
 
 
+def compare_counts_rank_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mann-Whitney rank-sum comparison of non-responders against responders per population,
+    default cohort on raw counts: a test that needs no normality and resists count spikes.
+
+    Every row counts, as in ``compare_counts``; NULL counts are left out of their population.
+    Adds ``significant``: p below 0.05.
+    """
+    tested = stats.rank_sum_test(_cohort_long(spark, tables_dir, "count"))
+    return tested.select(
+        "population",
+        F.col("n_a").alias("n_no"),
+        F.col("n_b").alias("n_yes"),
+        "u_statistic",
+        "z_statistic",
+        "p_value",
+        F.coalesce(F.col("p_value") < F.lit(0.05), F.lit(False)).alias("significant"),
+    )
+
+
 def compare_all_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The comparison on counts for every (condition, treatment, sample_type) cohort in one pass."""
     keys = ["condition", "treatment", "sample_type"]

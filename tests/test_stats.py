@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -202,3 +203,52 @@ def test_compare_plan_has_no_python_and_pushes_the_cohort_filter(spark, data_roo
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan
     assert "PushedFilters" in plan and "EqualTo(treatment,tr1)" in plan
+
+
+def _rank_sum_by_hand(a: list[float], b: list[float]) -> tuple[float, float, float]:
+    """U of arm a, continuity-corrected z and two-sided p, by sorting in plain Python."""
+    values = sorted(a + b)
+    ranks: dict[float, float] = {}
+    i = 0
+    while i < len(values):
+        j = i
+        while j < len(values) and values[j] == values[i]:
+            j += 1
+        ranks[values[i]] = (i + 1 + j) / 2
+        i = j
+    n_a, n_b, n = len(a), len(b), len(a) + len(b)
+    u = sum(ranks[v] for v in a) - n_a * (n_a + 1) / 2
+    ties = sum(c**3 - c for c in Counter(values).values())
+    sd = math.sqrt(n_a * n_b / 12 * ((n + 1) - ties / (n * (n - 1))))
+    shift = u - n_a * n_b / 2
+    z = math.copysign(max(abs(shift) - 0.5, 0.0), shift) / sd
+    return u, z, math.erfc(abs(z) / math.sqrt(2))
+
+
+def test_rank_sum_matches_hand_computation_with_ties(spark):
+    a = [3.0, 3.0, 5.0, 9.0, 9.0, 9.0, 12.0, 1.0]
+    b = [2.0, 3.0, 9.0, 14.0, 15.0, 20.0, 20.0]
+    rows = [("x", "n", v) for v in a] + [("x", "y", v) for v in b] + [("x", "n", None), ("x", "maybe", 4.0)]
+    df = spark.createDataFrame(rows, "population string, response string, value double")
+    r = stats.rank_sum_test(df).first()
+    u, z, p = _rank_sum_by_hand(a, b)
+    assert (r["n_a"], r["n_b"]) == (8, 7)
+    assert r["u_statistic"] == pytest.approx(u)
+    assert r["z_statistic"] == pytest.approx(z, rel=1e-12)
+    assert r["p_value"] == pytest.approx(p, rel=1e-9)
+
+
+def test_rank_sum_cohort_matches_hand_computation(spark, data_root):
+    tables_dir = f"{data_root}/sf0.01"
+    cohort = (
+        spark.read.parquet(f"{tables_dir}/sample_sheet.parquet")
+        .where("treatment = 'tr1' AND condition = 'melanoma' AND sample_type = 'PBMC'")
+        .collect()
+    )
+    got = {r["population"]: r for r in sheets.compare_counts_rank_sum(spark, tables_dir).collect()}
+    for pop in ("b_cell", "cd8_t_cell", "cd4_t_cell", "nk_cell", "monocyte"):
+        a = [float(r[pop]) for r in cohort if r["response"] == "n" and r[pop] is not None]
+        b = [float(r[pop]) for r in cohort if r["response"] == "y" and r[pop] is not None]
+        u, z, p = _rank_sum_by_hand(a, b)
+        assert got[pop]["u_statistic"] == pytest.approx(u)
+        assert got[pop]["p_value"] == pytest.approx(p, rel=1e-9, abs=1e-300)

@@ -13,7 +13,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellcohort.functions.stats import format_p_label, normal_two_sided_p, pooled_t_test, round_half_even, significant
+from cellcohort.functions.stats import (
+    format_p_label,
+    normal_two_sided_p,
+    pooled_t_test,
+    round_half_even,
+    significant,
+    two_sided_p,
+)
 from cellcohort.operators.ranking import join_small, ordered_positions
 from cellcohort.schema import ALPHA, ARMS, POPULATIONS
 
@@ -383,3 +390,42 @@ def rank_sum_test(
         z.alias("z_statistic"),
         normal_two_sided_p(z).alias("p_value"),
     )
+
+
+def welch_t_test(
+    long_df: DataFrame,
+    by: Sequence[str] = ("population",),
+    arm: str = "response",
+    arms: tuple[str, str] = ARMS,
+    value: str = "value",
+) -> DataFrame:
+    """Unequal-variance (Welch) t-test of arm ``arms[0]`` against ``arms[1]`` per ``by`` group.
+
+    One map-side-combined aggregation of each arm's count, mean and sample variance. Degrees
+    of freedom follow Welch-Satterthwaite (not an integer). NULL values are left out; an arm
+    with fewer than two values, or zero variance in both arms, gives NULL t and p. Returns
+    ``by``, n_a, n_b, df, t_statistic and p_value (two-sided, unrounded).
+    """
+    by = list(by)
+    a, b = arms
+    v = F.col(value).cast("double")
+    kept = long_df.where(v.isNotNull())
+    aggs = []
+    for tag, name in (("a", a), ("b", b)):
+        sel = F.when(F.col(arm) == F.lit(name), v)
+        aggs += [F.count(sel).alias(f"_n_{tag}"), F.avg(sel).alias(f"_m_{tag}"), F.var_samp(sel).alias(f"_s2_{tag}")]
+    moments = kept.groupBy(*by).agg(*aggs)
+    n_a, n_b = F.col("_n_a").cast("double"), F.col("_n_b").cast("double")
+    se_a, se_b = F.col("_s2_a") / n_a, F.col("_s2_b") / n_b
+    se = se_a + se_b
+    ok = (n_a >= 2) & (n_b >= 2) & (se > 0)
+    dof = F.when(ok, se * se / (se_a * se_a / (n_a - 1) + se_b * se_b / (n_b - 1)))
+    t = F.when(ok, (F.col("_m_a") - F.col("_m_b")) / F.sqrt(se))
+    return moments.select(
+        *by,
+        F.col("_n_a").cast("bigint").alias("n_a"),
+        F.col("_n_b").cast("bigint").alias("n_b"),
+        dof.alias("df"),
+        t.alias("t_statistic"),
+        two_sided_p(t, dof).alias("p_value"),
+    )

@@ -122,6 +122,23 @@ def compare_counts_rank_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def compare_counts_welch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The default-cohort comparison on raw counts with Welch's unequal-variance t-test, for arms
+    of very different spread. Every row counts; NULL counts are left out of their population.
+    Adds ``significant``: p below 0.05.
+    """
+    tested = stats.welch_t_test(_cohort_long(spark, tables_dir, "count"))
+    return tested.select(
+        "population",
+        F.col("n_a").alias("n_no"),
+        F.col("n_b").alias("n_yes"),
+        "df",
+        "t_statistic",
+        "p_value",
+        F.coalesce(F.col("p_value") < F.lit(0.05), F.lit(False)).alias("significant"),
+    )
+
+
 def compare_all_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The comparison on counts for every (condition, treatment, sample_type) cohort in one pass."""
     keys = ["condition", "treatment", "sample_type"]

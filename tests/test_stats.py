@@ -252,3 +252,26 @@ def test_rank_sum_cohort_matches_hand_computation(spark, data_root):
         u, z, p = _rank_sum_by_hand(a, b)
         assert got[pop]["u_statistic"] == pytest.approx(u)
         assert got[pop]["p_value"] == pytest.approx(p, rel=1e-9, abs=1e-300)
+
+
+def test_welch_matches_numpy_and_incomplete_beta(spark):
+    rng = random.Random(7)
+    a = [rng.gauss(10, 1) for _ in range(12)]
+    b = [rng.gauss(11, 4) for _ in range(30)]
+    rows = [("x", "n", v) for v in a] + [("x", "y", v) for v in b] + [("x", "y", None)]
+    r = stats.welch_t_test(spark.createDataFrame(rows, "population string, response string, value double")).first()
+    va, vb = np.var(a, ddof=1) / len(a), np.var(b, ddof=1) / len(b)
+    t = (np.mean(a) - np.mean(b)) / math.sqrt(va + vb)
+    dof = (va + vb) ** 2 / (va**2 / (len(a) - 1) + vb**2 / (len(b) - 1))
+    assert (r["n_a"], r["n_b"]) == (12, 30)
+    assert r["t_statistic"] == pytest.approx(t, rel=1e-9)
+    assert r["df"] == pytest.approx(dof, rel=1e-9)
+    want_p = spark.range(1).select(two_sided_p(F.lit(t), F.lit(dof)).alias("p")).first()["p"]
+    assert r["p_value"] == pytest.approx(want_p, rel=1e-12)
+    assert 0 < r["p_value"] < 1
+
+
+def test_welch_degenerate_arms_give_null(spark):
+    rows = [("x", "n", 1.0), ("x", "y", 2.0), ("x", "y", 3.0), ("z", "n", 5.0), ("z", "n", 5.0), ("z", "y", 5.0), ("z", "y", 5.0)]
+    got = {r["population"]: r for r in stats.welch_t_test(spark.createDataFrame(rows, "population string, response string, value double")).collect()}
+    assert got["x"]["p_value"] is None and got["z"]["p_value"] is None

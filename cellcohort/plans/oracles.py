@@ -21,6 +21,7 @@ def oracle_sql() -> dict[str, str]:
         "run_analysis": s.COMPARE_COUNTS_SQL,
         "compare_percentages": s.COMPARE_PERCENTAGES_SQL,
         "compare_counts_per_subject": s.COMPARE_COUNTS_PER_SUBJECT_SQL,
+        "compare_percentages_per_subject": s.COMPARE_PERCENTAGES_PER_SUBJECT_SQL,
         "compare_all_cohorts": s.COMPARE_ALL_COHORTS_SQL,
         "compare_by_project": s.COMPARE_BY_PROJECT_SQL,
         "compare_by_timepoint": s.COMPARE_BY_TIMEPOINT_SQL,

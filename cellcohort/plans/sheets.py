@@ -103,6 +103,16 @@ def compare_counts_per_subject(spark: SparkSession, tables_dir: str) -> DataFram
     return stats.compare_subject_means(distinct_lines(cohort))
 
 
+def compare_percentages_per_subject(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-subject responder comparison on each population's percentage of its line total:
+    one mean percentage per subject and arm, NULL percentages (a missing count or a zero total)
+    dropping out of their population only."""
+    cohort = select_cohort(sample_sheet(spark, tables_dir)).where(
+        F.col("project").isNotNull() & F.col("subject").isNotNull()
+    )
+    return stats.compare_subject_means(distinct_lines(cohort), value=percentage_values())
+
+
 def compare_counts_rank_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mann-Whitney rank-sum comparison of non-responders against responders per population,
     default cohort on raw counts: a test that needs no normality and resists count spikes.

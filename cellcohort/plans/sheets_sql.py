@@ -242,3 +242,17 @@ COMPARE_COUNTS_PER_SUBJECT_SQL = _compare(
     )
     + ") WHERE v IS NOT NULL"
 )
+
+
+COMPARE_PERCENTAGES_PER_SUBJECT_SQL = _compare(
+    "SELECT * FROM ("
+    + _long(
+        f"""(SELECT project, subject, response,
+    {", ".join(f"avg(CAST({p} AS DOUBLE) / NULLIF({TOTAL}, 0) * 100) AS {p}" for p in POPULATIONS)}
+  FROM (SELECT DISTINCT * FROM sample_sheet WHERE {DEFAULT_COHORT}
+        AND project IS NOT NULL AND subject IS NOT NULL AND response IN ('y', 'n'))
+  GROUP BY project, subject, response)""",
+        "response",
+    )
+    + ") WHERE v IS NOT NULL"
+)

@@ -266,3 +266,25 @@ def frequency_change_from_baseline(spark: SparkSession, tables_dir: str) -> Data
     percentage over its lines at time 0.
     """
     return change_from_baseline(sample_sheet(spark, tables_dir))
+
+
+def frequency_change_by_response(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per time point after baseline and population, Welch's comparison of non-responders against
+    responders on the change in percentage since each subject's baseline, default cohort.
+
+    The cohort is selected before baselines are taken, so a change compares like with like
+    (same treatment, condition and sample type). Lines whose change is NULL drop out.
+    """
+    time = "time_from_treatment_start"
+    changes = change_from_baseline(select_cohort(sample_sheet(spark, tables_dir)))
+    tested = stats.welch_t_test(changes, by=[time, "population"], value="change")
+    return tested.select(
+        time,
+        "population",
+        F.col("n_a").alias("n_no"),
+        F.col("n_b").alias("n_yes"),
+        "df",
+        "t_statistic",
+        "p_value",
+        F.coalesce(F.col("p_value") < F.lit(0.05), F.lit(False)).alias("significant"),
+    )

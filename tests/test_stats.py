@@ -275,3 +275,51 @@ def test_welch_degenerate_arms_give_null(spark):
     rows = [("x", "n", 1.0), ("x", "y", 2.0), ("x", "y", 3.0), ("z", "n", 5.0), ("z", "n", 5.0), ("z", "y", 5.0), ("z", "y", 5.0)]
     got = {r["population"]: r for r in stats.welch_t_test(spark.createDataFrame(rows, "population string, response string, value double")).collect()}
     assert got["x"]["p_value"] is None and got["z"]["p_value"] is None
+
+
+def test_change_by_response_matches_hand_computation(spark, data_root):
+    tables_dir = f"{data_root}/sf0.01"
+    pops = ("b_cell", "cd8_t_cell", "cd4_t_cell", "nk_cell", "monocyte")
+    lines = {}
+    for r in (
+        spark.read.parquet(f"{tables_dir}/sample_sheet.parquet")
+        .where("treatment = 'tr1' AND condition = 'melanoma' AND sample_type = 'PBMC'")
+        .collect()
+    ):
+        lines[(r["sheet"], r["line_no"])] = r
+
+    def pct(r, p):
+        counts = [r[q] for q in pops]
+        if any(c is None for c in counts) or sum(counts) == 0:
+            return None
+        return r[p] / sum(counts) * 100
+
+    keyed = [r for r in lines.values() if r["project"] and r["subject"] and r["time_from_treatment_start"] is not None]
+    baseline: dict = {}
+    for r in keyed:
+        if r["time_from_treatment_start"] == 0:
+            for p in pops:
+                v = pct(r, p)
+                if v is not None:
+                    baseline.setdefault((r["project"], r["subject"], p), []).append(v)
+    arms: dict = {}
+    for r in keyed:
+        t = r["time_from_treatment_start"]
+        if t <= 0 or r["response"] not in ("n", "y"):
+            continue
+        for p in pops:
+            base = baseline.get((r["project"], r["subject"], p))
+            v = pct(r, p)
+            if base and v is not None:
+                arms.setdefault((t, p, r["response"]), []).append(v - sum(base) / len(base))
+    got = {(r["time_from_treatment_start"], r["population"]): r for r in sheets.frequency_change_by_response(spark, tables_dir).collect()}
+    assert set(got) == {(t, p) for t, p, _ in arms}
+    checked = 0
+    for (t, p), r in got.items():
+        a, b = arms.get((t, p, "n"), []), arms.get((t, p, "y"), [])
+        assert (r["n_no"], r["n_yes"]) == (len(a), len(b))
+        if len(a) >= 2 and len(b) >= 2:
+            va, vb = np.var(a, ddof=1) / len(a), np.var(b, ddof=1) / len(b)
+            assert r["t_statistic"] == pytest.approx((np.mean(a) - np.mean(b)) / math.sqrt(va + vb), rel=1e-6)
+            checked += 1
+    assert checked > 0

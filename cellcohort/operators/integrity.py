@@ -118,7 +118,8 @@ def cascade_delete(
     Cascades follow projects -> subjects -> samples -> cell_counts. A row is
     deleted when its key equals a deleted key; NULL references never match.
     Returns the listing of deleted rows (table_name, row_id) and the remaining
-    tables; tables outside the cascade are returned unchanged.
+    tables; tables outside the cascade are returned unchanged. Runs one job per
+    level to write that level's deleted keys to the checkpoint folder.
     """
     key = PRIMARY_KEYS[table]
     checkpoint_dir(tables[table].sparkSession)

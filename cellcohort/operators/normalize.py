@@ -59,8 +59,13 @@ def subjects(sheet: DataFrame, project_dim: DataFrame | None = None, keyed: Data
 
 
 def keyed_lines(sheet: DataFrame) -> DataFrame:
-    """Distinct sheet lines with ``sample_id``: rank by (sample, sheet, line_no), NULLs first."""
-    return dense_keys(lines(sheet), ["sample", "sheet", "line_no"], "sample_id")
+    """Distinct sheet lines with ``sample_id``: rank by (sample, sheet, line_no), NULLs first.
+
+    Keeps the line key and the columns the samples and cell_counts tables take.
+    """
+    needed = ["sheet", "line_no", *SUBJECT_TUPLE, "treatment", "response", "sample", "sample_type",
+              "time_from_treatment_start", *POPULATIONS]
+    return dense_keys(lines(sheet).select(*needed), ["sample", "sheet", "line_no"], "sample_id")
 
 
 def samples(

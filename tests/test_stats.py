@@ -323,3 +323,17 @@ def test_change_by_response_matches_hand_computation(spark, data_root):
             assert r["t_statistic"] == pytest.approx((np.mean(a) - np.mean(b)) / math.sqrt(va + vb), rel=1e-6)
             checked += 1
     assert checked > 0
+
+
+@pytest.mark.parametrize(
+    "job, pushed",
+    [
+        (sheets.compare_counts_per_subject, "EqualTo(treatment,tr1)"),
+        (sheets.compare_counts_welch, "EqualTo(treatment,tr1)"),
+        (sheets.frequency_change_from_baseline, "PushedFilters: [IsNotNull(time_from_treatment_start)"),
+    ],
+)
+def test_added_comparisons_stay_in_the_jvm_and_push_filters(spark, data_root, job, pushed):
+    plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "EvalPython" not in plan and "MapInPandas" not in plan
+    assert pushed in plan

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellcohort.operators import composition
 from cellcohort.session import work_dir
 from cellcohort.sources.csv_files import read_csv, write_csv
-from cellcohort.sources.sheet_files import file_errors, parse_files
+from cellcohort.sources.sheet_files import file_errors, parse_files, spread_files
 from cellcohort.sources.tables import read_table, sample_sheet
 
 RELATIVE_FREQUENCY_TYPES = {
@@ -26,13 +26,13 @@ def ingest_sheet_files(spark: SparkSession, tables_dir: str, out_path: str | Non
     lists them. Returns the written rows.
     """
     path = out_path or work_dir(spark, "sheet-rows")
-    parse_files(read_table(spark, tables_dir, "sheet_files")).write.mode("overwrite").parquet(path)
+    parse_files(spread_files(read_table(spark, tables_dir, "sheet_files"))).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def sheet_file_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Uploaded files that cannot be read into rows, with the reason and the absent columns."""
-    return file_errors(read_table(spark, tables_dir, "sheet_files"))
+    return file_errors(spread_files(read_table(spark, tables_dir, "sheet_files")))
 
 
 def csv_roundtrip(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:

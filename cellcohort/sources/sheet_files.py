@@ -56,19 +56,40 @@ def _lines(content: Column) -> Column:
     return F.filter(F.split(text, "\r?\n"), lambda x: x != F.lit(""))
 
 
+def spread_files(files: DataFrame, parallelism: int | None = None) -> DataFrame:
+    """Spread upload rows over at least ``parallelism`` partitions (default: the session's default
+    parallelism) when they arrive in fewer.
+
+    A table of a few hundred large texts is read as one partition, which would parse every file
+    in one task; a large table already arrives in many partitions and is left as it is.
+    """
+    target = parallelism or files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() >= target:
+        return files
+    return files.repartition(target, "file_id")
+
+
+def _computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add ``columns`` as values computed once per row.
+
+    A one-element ``inline`` is a generator, so the optimizer cannot copy the
+    expressions into every later reference or into pushed-down filters; a
+    file's text is split once, not once per column that reads the split.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
+
 def with_header(files: DataFrame, required: Sequence[str] = SHEET_COLUMNS) -> DataFrame:
     """Add ``_header`` (field names), ``_data`` (data lines) and ``_missing`` (absent required names)."""
-    lines = _lines(F.col("content"))
+    split = _computed_once(files, _all=_lines(F.col("content")))
+    lines = F.col("_all")
     header = F.when(F.size(lines) > 0, _fields(F.element_at(lines, 1))).otherwise(F.array().cast("array<string>"))
     data = F.when(F.size(lines) > 1, F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(1)))).otherwise(
         F.array().cast("array<string>")
     )
+    parts = _computed_once(split, _header=header, _data=data).drop("_all")
     required_names = F.array(*[F.lit(c) for c in required])
-    return (
-        files.withColumn("_header", header)
-        .withColumn("_data", data)
-        .withColumn("_missing", F.filter(required_names, lambda c: ~F.array_contains(F.col("_header"), c)))
-    )
+    return parts.withColumn("_missing", F.filter(required_names, lambda c: ~F.array_contains(F.col("_header"), c)))
 
 
 def file_errors(files: DataFrame, required: Sequence[str] = SHEET_COLUMNS) -> DataFrame:

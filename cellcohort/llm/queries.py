@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellcohort.llm import exact_dedup, sentencepiece_table
+from cellcohort.llm import (
+    benchmark_leaks,
+    exact_dedup,
+    html_text,
+    language,
+    quality,
+    samples,
+    sentencepiece_table,
+    toxicity,
+)
 from cellcohort.sources.tables import read_table
 
 
@@ -34,3 +43,54 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_dedup.find_duplicates(read_table(spark, tables_dir, "documents")).select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
     )
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str, per_class: int = 3_000) -> DataFrame:
+    """Score every document's toxicity; learned from labels outside fold 0 of 5, ``per_class`` rows a label at most."""
+    docs, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    learned = labels.where(samples.fold("doc_id", 5) != 0)
+    model = toxicity.fit(samples.labelled(docs, learned, "toxic", per_class))
+    return _judged(toxicity.score(docs, model, keep=["doc_id"]), 5, 0, 0.5)
+
+
+def document_quality(spark: SparkSession, tables_dir: str, per_class: int = 3_000) -> DataFrame:
+    """Score every document's quality; learned from labels outside fold 0 of 5, ``per_class`` rows a label at most."""
+    docs, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    learned = labels.where(samples.fold("doc_id", 5) != 0)
+    model = quality.fit(samples.labelled(docs, learned, "quality", per_class), at_cut=0.3)
+    return _judged(quality.score(docs, model, keep=["doc_id"]), 5, 0, 0.3)
+
+
+def _judged(scored: DataFrame, folds: int, held_out: int, least: float) -> DataFrame:
+    return scored.select(
+        "doc_id",
+        (samples.fold("doc_id", folds) == held_out).alias("held_out"),
+        "score",
+        (F.col("score") >= least).cast("int").alias("predicted"),
+    )
+
+
+def language_model(docs: DataFrame, per_language: int = 500) -> language.LanguageModel:
+    """Learn languages from ``documents`` outside fold 1 of 3, ``per_language`` rows each at most."""
+    return language.fit(samples.labelled(docs, docs.where(samples.fold("doc_id", 3) != 1), "lang", per_language))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict every document's language from its text."""
+    docs = read_table(spark, tables_dir, "documents")
+    return language.identify(docs, language_model(docs), keep=["doc_id"]).select(
+        "doc_id", (samples.fold("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score"
+    )
+
+
+def benchmark_items_found(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the benchmark items that it holds."""
+    docs, benchmark = (read_table(spark, tables_dir, t) for t in ("documents", "benchmark"))
+    found = benchmark_leaks.find_leaks(docs, benchmark_leaks.build_index(benchmark), keep=["doc_id"])
+    return found.select("doc_id", "leaked_items", (F.size("leaked_items") > 0).alias("leaked"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = html_text.extract(read_table(spark, tables_dir, "pages"), keep=["page_id", "url"])
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -15,15 +15,17 @@ from bisect import bisect_left
 from collections import Counter
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cellcohort.llm.batches import add_columns
+from cellcohort.llm.hashing import Stretches
 
-WORD = re.compile(r"\w+")
+WORD = re.compile("[0-9a-z_\x80-\U0010ffff]+")
+#: The same, by UTF-8 byte.
+IN_WORD = np.array([b > 127 or chr(b).isalnum() or b == 95 for b in range(256)])
 #: A sentence that ends before the item's last sentence, or the line before its last line.
 LAST_SENTENCE = re.compile(r"(?s)^(.*\w.*?(?:[.?!:]\s+|\n))(\s*\S.*)$")
 K1, B = 1.2, 0.75
@@ -78,6 +80,11 @@ class ItemIndex:
             np.maximum.at(self.block_most[n], np.array(places) // self.block, weights)
         self.most = self.block_most.max(axis=1).tolist()
 
+        known = np.array([Stretches(np.frombuffer(w.encode(), np.uint8)).of_length(len(w.encode()))[0] for w in idf], np.uint64)
+        #: Words by hash, with one entry above all others.
+        self.hashed = np.append(np.argsort(known), -1)
+        self.word_hashes = np.append(np.sort(known), np.uint64(2**64 - 1))
+
     @cached_property
     def sequences(self) -> list[set[tuple[str, ...]]]:
         return [_shingles(q) for _, q, _ in self.texts]
@@ -119,10 +126,14 @@ class ItemIndex:
 
     def leaks(self, text: str | None) -> list[int]:
         """Ids of the items that the whole text holds, in ascending order."""
-        found = words(text)
-        if not found or not self.texts:
+        data = np.frombuffer((text or "").lower().encode(), np.uint8)
+        edges = np.flatnonzero(np.diff(IN_WORD[data], prepend=False, append=False))
+        starts, ends = edges[::2], edges[1::2]
+        if not len(starts) or not self.texts:
             return []
-        numbers = np.fromiter(map(self.numbers.get, found, repeat(-1)), np.int64, len(found))
+        hashes = Stretches(data).between(starts, ends)
+        place = np.searchsorted(self.word_hashes, hashes)
+        numbers = np.where(self.word_hashes[place] == hashes, self.hashed[place], -1)
         at = np.flatnonzero(numbers >= 0)
         # Passage p holds the words of steps p and p + 1; each word counts once in a passage.
         size = len(self.most)
@@ -130,15 +141,15 @@ class ItemIndex:
         keys = np.unique(keys[keys >= 0])
         if not len(keys):
             return []
-        passages, starts = np.unique(keys // size, return_index=True)
-        bounds = np.add.reduceat(self.block_most[keys % size], starts, axis=0).max(axis=1)
+        passages, first = np.unique(keys // size, return_index=True)
+        bounds = np.add.reduceat(self.block_most[keys % size], first, axis=0).max(axis=1)
         hits: set[int] = set()
         for n in np.flatnonzero(bounds >= self.threshold - 1e-6):
-            start, end = passages[n] * self.step, (passages[n] + 2) * self.step
-            inside = keys[starts[n] : starts[n + 1] if n + 1 < len(starts) else None] % size
+            inside = keys[first[n] : first[n + 1] if n + 1 < len(first) else None] % size
             candidates = [i for i in self.search(inside.tolist()) if i not in hits]
             if candidates:
-                passage = found[start:end]
+                start, end = passages[n] * self.step, min(len(ends), (passages[n] + 2) * self.step)
+                passage = WORD.findall(data[starts[start] : ends[end - 1]].tobytes().decode())
                 sequences = _shingles(passage) | ({tuple(passage[i : i + n]) for n in range(1, SHINGLE) for i in range(len(passage))})
                 hits.update(i for i in candidates if self._verified(i, passage, sequences))
         return sorted({self.texts[i][0] for i in hits})

@@ -13,6 +13,7 @@ from cellcohort.llm import (
     html_text,
     language,
     quality,
+    repeated_text,
     samples,
     sentencepiece_table,
     toxicity,
@@ -94,3 +95,14 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     texts = html_text.extract(read_table(spark, tables_dir, "pages"), keep=["page_id", "url"])
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document after the removal of all strings of 200 bytes that also start elsewhere."""
+    return repeated_text.remove_repeats(read_table(spark, tables_dir, "documents"), 200).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

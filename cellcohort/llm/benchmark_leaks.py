@@ -30,6 +30,7 @@ IN_WORD = np.array([b > 127 or chr(b).isalnum() or b == 95 for b in range(256)])
 LAST_SENTENCE = re.compile(r"(?s)^(.*\w.*?(?:[.?!:]\s+|\n))(\s*\S.*)$")
 K1, B = 1.2, 0.75
 SHINGLE = 5
+TEXTS_AT_ONCE = 50
 
 
 def words(text: str | None) -> list[str]:
@@ -124,37 +125,49 @@ class ItemIndex:
             live = [t for t in live if at[t] < len(self.postings[t][0])]
         return found
 
-    def leaks(self, text: str | None) -> list[int]:
-        """Ids of the items that the whole text holds, in ascending order."""
-        data = np.frombuffer((text or "").lower().encode(), np.uint8)
-        edges = np.flatnonzero(np.diff(IN_WORD[data], prepend=False, append=False))
-        starts, ends = edges[::2], edges[1::2]
+    def leaks(self, texts: list[str | None]) -> list[list[int]]:
+        """For each whole text the ids of the items that it holds, in ascending order."""
+        hits: list[set[int]] = [set() for _ in texts]
+        lowered = [(t or "").lower().encode() for t in texts]
+        data = np.frombuffer(b"\n".join(lowered), np.uint8)
+        inside = IN_WORD[data]
+        edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+        edges = np.concatenate([[0] * bool(len(inside) and inside[0]), edges, [len(data)] * bool(len(inside) and inside[-1])])
+        starts, ends = edges[::2].astype(np.int64), edges[1::2].astype(np.int64)
         if not len(starts) or not self.texts:
-            return []
+            return [[] for _ in texts]
         hashes = Stretches(data).between(starts, ends)
         place = np.searchsorted(self.word_hashes, hashes)
-        numbers = np.where(self.word_hashes[place] == hashes, self.hashed[place], -1)
-        at = np.flatnonzero(numbers >= 0)
-        # Passage p holds the words of steps p and p + 1; each word counts once in a passage.
+        at = np.flatnonzero(self.word_hashes[place] == hashes)
+        numbers = self.hashed[place[at]]
+        # Each text is cut into steps. A passage is a step and the next one, and no text's last step has a next.
+        text_ends = np.cumsum([len(t) + 1 for t in lowered])
+        first_word = np.concatenate([[0], np.searchsorted(starts, text_ends)])
+        first_step = np.concatenate([[0], np.cumsum(np.diff(first_word) // self.step + 2)])
+        text = np.searchsorted(first_word, at, side="right") - 1
+        step = first_step[text] + 1 + (at - first_word[text]) // self.step
+        # A word counts once in a passage, and passages are judged by the best block of items at first.
         size = len(self.most)
-        keys = np.concatenate([at // self.step * size, (at // self.step - 1) * size]) + np.tile(numbers[at], 2)
-        keys = np.unique(keys[keys >= 0])
+        keys = np.sort(np.concatenate([step * size + numbers, (step - 1) * size + numbers]))
+        keys = keys[np.flatnonzero(np.diff(keys, prepend=-1))]
         if not len(keys):
-            return []
-        passages, first = np.unique(keys // size, return_index=True)
+            return [[] for _ in texts]
+        first = np.flatnonzero(np.diff(keys // size, prepend=-1))
         bounds = np.add.reduceat(self.block_most[keys % size], first, axis=0).max(axis=1)
-        hits: set[int] = set()
         for n in np.flatnonzero(bounds >= self.threshold - 1e-6):
-            inside = keys[first[n] : first[n + 1] if n + 1 < len(first) else None] % size
-            candidates = [i for i in self.search(inside.tolist()) if i not in hits]
+            passage = keys[first[n]] // size
+            text = int(np.searchsorted(first_step, passage, side="right")) - 1
+            terms = keys[first[n] : first[n + 1] if n + 1 < len(first) else None] % size
+            candidates = [i for i in self.search(terms.tolist()) if i not in hits[text]]
             if candidates:
-                start, end = passages[n] * self.step, min(len(ends), (passages[n] + 2) * self.step)
-                passage = WORD.findall(data[starts[start] : ends[end - 1]].tobytes().decode())
-                sequences = _shingles(passage) | ({tuple(passage[i : i + n]) for n in range(1, SHINGLE) for i in range(len(passage))})
-                hits.update(i for i in candidates if self._verified(i, passage, sequences))
-        return sorted({self.texts[i][0] for i in hits})
-
-    def _verified(self, item: int, passage: list[str], sequences: set[tuple[str, ...]]) -> bool:
+                start = first_word[text] + max(0, passage - first_step[text] - 1) * self.step
+                end = min(first_word[text + 1], first_word[text] + (passage - first_step[text] + 1) * self.step)
+                found = WORD.findall(data[starts[start] : ends[end - 1]].tobytes().decode())
+                sequences = _shingles(found) | {tuple(found[i : i + n]) for n in range(1, SHINGLE) for i in range(len(found))}
+                hits[text].update(i for i in candidates if self._verified(i, sequences))
+        return [sorted({self.texts[i][0] for i in found}) for found in hits]
+
+    def _verified(self, item: int, sequences: set[tuple[str, ...]]) -> bool:
         """Whether the passage holds most of the question's sequences, and of the answer's words in order."""
         wanted, answer = self.sequences[item], self.texts[item][2]
         if len(wanted & sequences) < self.overlap * len(wanted):
@@ -194,6 +207,11 @@ def find_leaks(docs: DataFrame, index: ItemIndex, text_col: str = "text", keep:
 
     def make():
         found = shared.value
-        return lambda texts: [pa.array([found.leaks(t) for t in texts.to_pylist()], pa.list_(pa.int64()))]
+
+        def compute(texts: pa.Array) -> list[pa.Array]:
+            parts = (texts.slice(k, TEXTS_AT_ONCE).to_pylist() for k in range(0, len(texts), TEXTS_AT_ONCE))
+            return [pa.array([x for part in parts for x in found.leaks(part)], pa.list_(pa.int64()))]
+
+        return compute
 
     return add_columns(docs, text_col, "leaked_items array<bigint>", make, keep)

@@ -16,6 +16,7 @@ from cellcohort.llm import (
     repeated_text,
     samples,
     sentencepiece_table,
+    similar_texts,
     toxicity,
 )
 from cellcohort.sources.tables import read_table
@@ -106,3 +107,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the group of documents that it shares 80 % of its five-word shingles with."""
+    return similar_texts.link_similar(read_table(spark, tables_dir, "documents"))

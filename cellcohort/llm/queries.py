@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellcohort.llm import (
@@ -12,6 +12,7 @@ from cellcohort.llm import (
     exact_dedup,
     html_text,
     language,
+    personal_data,
     quality,
     repeated_text,
     samples,
@@ -112,3 +113,24 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the group of documents that it shares 80 % of its five-word shingles with."""
     return similar_texts.link_similar(read_table(spark, tables_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's personal data: counts and a digest of the patterns' spans, and all spans."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = personal_data.fit(personal_data.sample_texts(docs))
+    found = personal_data.find_personal_data(docs, model, keep=["doc_id"])
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    by_kind = [F.filter("spans", lambda s, k=k: s["kind"] == k) for k in personal_data.KINDS]
+    return found.withColumn("spans", F.concat("pattern_spans", "added_spans")).select(
+        "doc_id",
+        *[
+            F.size(F.filter("pattern_spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}")
+            for k in personal_data.KINDS
+        ],
+        F.sha2(listed("pattern_spans").cast("binary"), 256).alias("base_sha256"),
+        listed(F.concat(*[F.array_sort(spans) for spans in by_kind])).alias("spans"),
+    )

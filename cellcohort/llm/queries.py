@@ -87,10 +87,10 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def benchmark_items_found(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document with the benchmark items that it holds."""
+    """The documents that hold benchmark items, each with its items' ids as a comma-separated text."""
     docs, benchmark = (read_table(spark, tables_dir, t) for t in ("documents", "benchmark"))
     found = benchmark_leaks.find_leaks(docs, benchmark_leaks.build_index(benchmark), keep=["doc_id"])
-    return found.select("doc_id", "leaked_items", (F.size("leaked_items") > 0).alias("leaked"))
+    return found.where(F.size("leaked_items") > 0).select("doc_id", F.array_join("leaked_items", ",").alias("items"))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,13 +124,12 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     def listed(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    by_kind = [F.filter("spans", lambda s, k=k: s["kind"] == k) for k in personal_data.KINDS]
+    def of_kind(spans: str, kind: str) -> Column:
+        return F.filter(spans, lambda s: s["kind"] == kind)
+
     return found.withColumn("spans", F.concat("pattern_spans", "added_spans")).select(
         "doc_id",
-        *[
-            F.size(F.filter("pattern_spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}")
-            for k in personal_data.KINDS
-        ],
+        *[F.size(of_kind("pattern_spans", k)).cast("long").alias(f"n_{k}") for k in personal_data.KINDS],
         F.sha2(listed("pattern_spans").cast("binary"), 256).alias("base_sha256"),
-        listed(F.concat(*[F.array_sort(spans) for spans in by_kind])).alias("spans"),
+        listed(F.concat(*[F.array_sort(of_kind("spans", k)) for k in personal_data.KINDS])).alias("spans"),
     )

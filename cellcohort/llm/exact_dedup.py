@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 
 from cellcohort.session import work_dir
 
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk, of which an executor holds open only what its running tasks use.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -38,8 +42,9 @@ def update_state(arrivals: DataFrame, folder: str) -> DataFrame:
     Each micro-batch writes the entries it changed, and the entry with most arrivals is the current one.
     """
     spark = arrivals.sparkSession
-    before = spark.conf.get(PROVIDER, None)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        spark.conf.set(key, value)
     entries = arrivals.groupBy("digest").agg(
         F.max(F.struct("id", "file")).alias("keeper"), F.count(F.lit(1)).alias("group_size")
     )
@@ -50,10 +55,11 @@ def update_state(arrivals: DataFrame, folder: str) -> DataFrame:
             lambda rows, n: rows.write.mode("overwrite").parquet(f"{folder}/changed/batch={n}")
         ).start().awaitTermination()
     finally:
-        if before is None:
-            spark.conf.unset(PROVIDER)
-        else:
-            spark.conf.set(PROVIDER, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     changed = spark.read.schema("digest binary, keeper struct<id: bigint, file: string>, group_size bigint").parquet(
         f"{folder}/changed"
     )

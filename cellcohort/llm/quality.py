@@ -53,8 +53,8 @@ class QualityModel:
     cut: float
     at_cut: float
 
-    def probability(self, rows: np.ndarray) -> np.ndarray:
-        odds = np.log(self.at_cut / (1 - self.at_cut)) + rows @ self.weights - self.cut
+    def probability(self, rows: np.ndarray | list[np.ndarray]) -> np.ndarray:
+        odds = np.log(self.at_cut / (1 - self.at_cut)) + np.asarray(rows) @ self.weights - self.cut
         return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 

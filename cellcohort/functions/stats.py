@@ -46,12 +46,15 @@ def pooled_t_test(
     n_b: Column | str,
     mean_b: Column | str,
     var_pop_b: Column | str,
+    differ: Column | None = None,
 ) -> tuple[Column, Column, Column]:
     """``(df, t, p)`` of the pooled-variance t-test of arm a against arm b.
 
     Takes each arm's size, mean and population variance. ``t`` has the sign
     of ``mean_a - mean_b``. Degenerate groups: df < 1 gives NULL t and p; a
     pooled variance of 0 gives NULL t, and p = 0 when the means differ.
+    ``differ`` states the latter exactly, as averages of one constant can
+    differ by rounding; by default the means are compared.
     """
     n_a, n_b = _col(n_a).cast("double"), _col(n_b).cast("double")
     mean_a, mean_b = _col(mean_a), _col(mean_b)
@@ -62,7 +65,7 @@ def pooled_t_test(
     p = (
         F.when(~valid, F.lit(None).cast("double"))
         .when(sp2 > 0, two_sided_p(t, dof))
-        .when(mean_a != mean_b, F.lit(0.0))
+        .when(mean_a != mean_b if differ is None else differ, F.lit(0.0))
     )
     return dof.cast("bigint"), t, p
 

@@ -128,6 +128,19 @@ def dense_keys(
     ``df`` must hold no two rows equal on ``order_cols``; the numbers are then
     a pure function of the rows, whatever their partitioning.
     """
-    placed = ordered_positions(df, [], order_cols, None, partitions)
+    checkpoint_dir(df.sparkSession)
+    order = [F.col(c).asc_nulls_first() for c in order_cols]
+    # After the range sort, an id's low 33 bits are the row's place in its partition, the rest is the partition.
+    numbered = (
+        df.repartitionByRange(*([partitions] if partitions else []), *order).sortWithinPartitions(*order)
+        .select("*", F.monotonically_increasing_id().alias("_id")).checkpoint(eager=True)
+        .withColumn("_part", F.shiftright("_id", 33))
+    )
+    sizes = numbered.groupBy("_part").count()
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
+    offsets = sizes.select("_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
+    place = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + 1
     offset = start_after if isinstance(start_after, F.Column) else F.lit(int(start_after))
-    return placed.select((F.col("_first") + offset).cast("bigint").alias(key), *df.columns)
+    return join_small(numbered, offsets, ["_part"]).select(
+        (F.col("_offset") + place + offset).cast("bigint").alias(key), *df.columns
+    )

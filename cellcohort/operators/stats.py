@@ -61,7 +61,7 @@ def arm_moments(
     value: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Per ``by`` group: rows per arm and, per population and arm, the non-NULL count, mean and
-    population variance of the compared value (default: the count column). One aggregation,
+    population variance and minimum of the compared value (default: the count column). One aggregation,
     combined map-side; this is all the state a t-test needs."""
     a, b = arms
     values = {p: (value or {}).get(p, F.col(p)).cast("double") for p in populations}
@@ -74,6 +74,7 @@ def arm_moments(
                 F.count(sel).alias(f"{p}__nv_{tag}"),
                 F.avg(sel).alias(f"{p}__mean_{tag}"),
                 F.var_pop(sel).alias(f"{p}__var_{tag}"),
+                F.min(sel).alias(f"{p}__min_{tag}"),
             ]
     return df.groupBy(*by).agg(*aggs)
 
@@ -88,7 +89,8 @@ def t_test_from_moments(
         complete_b = F.col(f"{p}__nv_b") == F.col("_rows_b")
         mean_a = F.when(complete_a, F.col(f"{p}__mean_a"))
         mean_b = F.when(complete_b, F.col(f"{p}__mean_b"))
-        dof, t, pv = pooled_t_test("_rows_a", mean_a, f"{p}__var_a", "_rows_b", mean_b, f"{p}__var_b")
+        dof, t, pv = pooled_t_test("_rows_a", mean_a, f"{p}__var_a", "_rows_b", mean_b, f"{p}__var_b",
+                                   F.col(f"{p}__min_a") != F.col(f"{p}__min_b"))
         ok = complete_a & complete_b
         cols += [
             dof.alias(f"{p}__df"),

@@ -1,10 +1,10 @@
 """Predict a treated sample's response from its population frequencies.
 
 A logistic regression (Spark ML, distributed L-BFGS) over the five
-population percentages and the log of the total count. Lines are split
-into training and held-out sets by a hash of (sheet, line_no), so the split
-is stable across runs and partitionings; the model is scored on the
-held-out lines only.
+population percentages and the log of the total count. Subjects are split into
+training and held-out ones by a hash of (project, subject), since samples of a
+subject resemble each other. Every treated line gets a prediction, marked by
+whether its line took part in the fit; accuracy counts on the others.
 """
 
 from __future__ import annotations
@@ -24,30 +24,29 @@ FEATURES = [f"{p}_pct" for p in POPULATIONS] + ["log_total"]
 
 
 def response_features(sheet: DataFrame) -> DataFrame:
-    """Treated lines with a y/n response and complete counts: ids, label and features."""
+    """Treated lines with complete counts: ids, features and, with a y/n response, the label."""
     lines = sheet.dropDuplicates(["sheet", "line_no"])
     total = total_count(POPULATIONS)
-    treated = lines.where(
-        F.col("treatment").isNotNull() & (F.col("treatment") != "none") & F.col("response").isin("y", "n")
-    )
+    treated = lines.where(F.col("treatment").isNotNull() & (F.col("treatment") != "none"))
     featured = treated.select(
         "sheet",
         "line_no",
+        "project",
+        "subject",
         "sample",
         "treatment",
         "response",
-        F.when(F.col("response") == "y", 1.0).otherwise(0.0).alias("label"),
+        F.when(F.col("response") == "y", 1.0).when(F.col("response") == "n", 0.0).alias("label"),
         *[percentage(F.col(p), total).alias(f"{p}_pct") for p in POPULATIONS],
         F.log1p(total.cast("double")).alias("log_total"),
-        (F.abs(F.xxhash64("sheet", "line_no")) % 100).alias("_bucket"),
+        F.pmod(F.xxhash64("project", "subject"), F.lit(100)).alias("_bucket"),
     )
     return featured.dropna(subset=FEATURES)
 
 
 def train_and_score(features: DataFrame, holdout_percent: int = 20) -> DataFrame:
-    """Fit on lines outside the held-out hash buckets and score the held-out lines."""
-    train = features.where(F.col("_bucket") >= holdout_percent)
-    test = features.where(F.col("_bucket") < holdout_percent)
+    """Fit on labelled lines of subjects outside the held-out hash buckets and score every line."""
+    fitted = (F.col("_bucket") >= holdout_percent) & F.col("label").isNotNull()
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
@@ -55,8 +54,8 @@ def train_and_score(features: DataFrame, holdout_percent: int = 20) -> DataFrame
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001),
         ]
     )
-    model = pipeline.fit(train)
-    scored = model.transform(test)
+    model = pipeline.fit(features.where(fitted))
+    scored = model.transform(features)
     return scored.select(
         "sheet",
         "line_no",
@@ -65,9 +64,10 @@ def train_and_score(features: DataFrame, holdout_percent: int = 20) -> DataFrame
         "response",
         F.when(F.col("prediction") == 1.0, "y").otherwise("n").alias("predicted_response"),
         vector_to_array("probability")[1].alias("probability_yes"),
+        fitted.alias("used_in_fit"),
     )
 
 
 def response_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Held-out predictions of response for treated sheet lines, with the predicted probability of 'y'."""
+    """The predicted response of every treated sheet line with complete counts, and the probability of 'y'."""
     return train_and_score(response_features(sample_sheet(spark, tables_dir)))

@@ -54,10 +54,10 @@ def missing_to_null(c: str, tokens: Sequence[str] = MISSING_TOKENS):
 
 
 def cast_integral(c, spark_type: str):
-    """Cast text such as ``7`` or ``7.0`` to an integer type; real fractions give NULL."""
+    """Cast text such as ``7`` or ``7.0`` to an integer type; real fractions and values out of range give NULL."""
     dec = F.col(c).try_cast("decimal(38,6)") if isinstance(c, str) else c.try_cast("decimal(38,6)")
     whole = dec == F.floor(dec)
-    return F.when(whole, dec.cast(spark_type))
+    return F.when(whole, dec.try_cast(spark_type))
 
 
 def read_csv(
@@ -123,5 +123,7 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -21,3 +22,13 @@ def warehouse(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
         name: read_table(spark, tables_dir, name)
         for name in ("projects", "treatments", "subjects", "samples", "cell_counts")
     }
+
+
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The Parquet files at ``path``, or None when the path does not exist; other failures are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as failure:
+        if failure.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

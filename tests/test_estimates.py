@@ -100,20 +100,19 @@ def test_jdbc_copy_reads_back_unchanged(spark, data_root, folder):
         assert r["rows_differing"] == 0
 
 
-def test_response_model_scores_only_held_out_lines_and_beats_the_base_rate(spark, data_root):
+def test_response_model_scores_every_treated_line_and_beats_the_base_rate_on_new_subjects(spark, data_root):
     tables_dir = f"{data_root}/sf0.01"
     features = modeling.response_features(spark.read.parquet(f"{tables_dir}/sample_sheet.parquet"))
-    held_out = features.where(F.col("_bucket") < 20)
     scored = modeling.response_prediction(spark, tables_dir)
-    keys = ["sheet", "line_no"]
-    assert scored.count() == held_out.count()
-    assert scored.select(*keys).exceptAll(held_out.select(*keys)).count() == 0
-    stats = scored.agg(
+    assert scored.count() == features.count()
+    assert scored.where("response is null and predicted_response is not null").count() > 0
+    split = features.join(scored.select("sheet", "line_no", "used_in_fit"), ["sheet", "line_no"]).where("label is not null")
+    sides = split.groupBy("project", "subject").agg(F.count_distinct("used_in_fit").alias("n"))
+    assert sides.where("n > 1").count() == 0
+    stats = scored.where("not used_in_fit and response in ('y', 'n')").agg(
         F.avg((F.col("predicted_response") == F.col("response")).cast("double")).alias("accuracy"),
         F.avg((F.col("response") == "y").cast("double")).alias("share_y"),
-        F.min("probability_yes").alias("p_min"),
-        F.max("probability_yes").alias("p_max"),
     ).first()
-    base_rate = max(stats["share_y"], 1 - stats["share_y"])
-    assert stats["accuracy"] > base_rate
-    assert 0.0 <= stats["p_min"] <= stats["p_max"] <= 1.0
+    assert stats["accuracy"] > max(stats["share_y"], 1 - stats["share_y"])
+    bounds = scored.agg(F.min("probability_yes"), F.max("probability_yes")).first()
+    assert 0.0 <= bounds[0] <= bounds[1] <= 1.0

@@ -12,7 +12,7 @@ import pytest
 
 from cellcohort.plans import files
 from cellcohort.schema import SHEET_COLUMNS, SHEET_TYPES
-from cellcohort.sources.csv_files import EmptyInputError, MissingColumnsError, read_csv
+from cellcohort.sources.csv_files import EmptyInputError, MissingColumnsError, read_csv, write_csv
 from cellcohort.sources.sheet_files import SHEET_MISSING_TOKENS, file_errors, parse_files
 from cellcohort.streaming import jobs as streams
 
@@ -74,7 +74,7 @@ def _uploads(spark, contents: list[str]):
 
 HEADER = ",".join(SHEET_COLUMNS)
 # A made-up data line in the column order of HEADER.
-LINE = "prj1,sbj1,melanoma,70,F,tr1,y,s1,PBMC,0,36000,24000,42000,6000,12000"
+LINE = "trialA,pat07,renal,58,M,tr4,n,vial3,tumor,14,5120,871,2304,96,640"
 
 
 def test_edge_cases(spark):
@@ -87,15 +87,15 @@ def test_edge_cases(spark):
         HEADER.replace(",", ";") + "\n" + LINE.replace(",", ";") + "\n",  # semicolons
         "",  # zero bytes
         HEADER + "\n",  # header only
-        HEADER + "\n" + LINE.replace("sbj1", '"sbj, ""one"""').replace(",70,", ",7.0,").replace(",0,", ",NA,") + "\n",
-        HEADER + "\n" + LINE.replace("tr1", "none").replace(",y,", ",N/A,") + "\n" + LINE + "\n" + LINE + "\n",
+        HEADER + "\n" + LINE.replace("pat07", '"pat, ""07"""').replace(",58,", ",58.0,").replace(",14,", ",NA,") + "\n",
+        HEADER + "\n" + LINE.replace("tr4", "none").replace(",n,", ",N/A,") + "\n" + LINE + "\n" + LINE + "\n",
     ]
     uploads = _uploads(spark, contents)
     rows = {(r["file_id"], r["row_no"]): r for r in parse_files(uploads).collect()}
     assert set(rows) == {(1, 1), (2, 1), (7, 1), (8, 1), (8, 2), (8, 3)}
-    assert rows[(1, 1)]["monocyte"] == 12000 and rows[(1, 1)]["project"] == "prj1"
-    assert rows[(2, 1)]["project"] == "prj1" and rows[(2, 1)]["b_cell"] == 36000
-    assert rows[(7, 1)]["subject"] == 'sbj, "one"' and rows[(7, 1)]["age"] == 7
+    assert rows[(1, 1)]["monocyte"] == 640 and rows[(1, 1)]["project"] == "trialA"
+    assert rows[(2, 1)]["project"] == "trialA" and rows[(2, 1)]["b_cell"] == 5120
+    assert rows[(7, 1)]["subject"] == 'pat, "07"' and rows[(7, 1)]["age"] == 58
     assert rows[(7, 1)]["time_from_treatment_start"] is None
     assert rows[(8, 1)]["treatment"] == "none" and rows[(8, 1)]["response"] is None
     errors = {r["file_id"]: (r["error"], r["missing"]) for r in file_errors(uploads).collect()}
@@ -153,3 +153,10 @@ def test_csv_roundtrip_writes_a_headed_file_and_reads_it_back(spark, data_root,
     assert parts
     with open(parts[0], encoding="utf-8") as fh:
         assert fh.readline().strip() == "sample,total_count,population,count,percentage"
+
+
+def test_written_text_reads_back_with_its_spaces(spark, scratch):
+    rows = [(" s1 ", 1), ("\ts2\t", 2), ('say "s3", twice', 3), ("two\nlines", 4), ("", 5), (None, 6)]
+    write_csv(spark.createDataFrame(rows, "sample string, n int"), f"{scratch}/out")
+    back = read_csv(spark, f"{scratch}/out", ["sample"], {"n": "int"}, missing_tokens=())
+    assert sorted(map(tuple, back.collect()), key=lambda r: r[1]) == rows

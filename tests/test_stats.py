@@ -13,16 +13,18 @@ from pyspark.sql import functions as F
 from cellcohort.functions.stats import format_p_label, round_half_even, significant, two_sided_p
 from cellcohort.operators import stats
 from cellcohort.plans import sheets
+from cellcohort.schema import POPULATIONS
 
 WIDE = "response string, b_cell bigint, cd8_t_cell bigint, cd4_t_cell bigint, nk_cell bigint, monocyte bigint"
 
+# Made-up cells per microlitre: the arms differ clearly in b_cell, and not in monocyte.
 SIX = [
-    ("y", 100, 120, 130, 140, 110),
-    ("n", 200, 220, 230, 240, 210),
-    ("y", 150, 180, 170, 160, 190),
-    ("n", 250, 280, 270, 260, 290),
-    ("y", 300, 320, 310, 330, 340),
-    ("n", 350, 370, 360, 380, 390),
+    ("y", 412, 95, 701, 33, 58),
+    ("y", 398, 134, 655, 47, 71),
+    ("y", 431, 88, 689, 29, 64),
+    ("n", 287, 141, 612, 52, 66),
+    ("n", 301, 120, 698, 38, 57),
+    ("n", 275, 99, 640, 61, 70),
 ]
 
 
@@ -48,14 +50,16 @@ def by_population(df):
 
 def test_six_sample_cohort(spark):
     out = by_population(stats.compare_response(spark.createDataFrame(SIX, WIDE)))
-    expected_t = {"b_cell": 1.118034, "cd8_t_cell": 1.132858, "cd4_t_cell": 1.248440, "nk_cell": 1.119154, "monocyte": 0.978326}
-    expected_p = {"b_cell": 0.3262, "cd8_t_cell": 0.3206, "cd4_t_cell": 0.28, "nk_cell": 0.3257, "monocyte": 0.3833}
     for p, r in out.items():
-        assert r["n_no"] == 3 and r["n_yes"] == 3
-        assert r["t_statistic"] == pytest.approx(expected_t[p], abs=1e-6)
-        assert r["p_value"] == expected_p[p]
-        assert r["significant"] is False
-        assert r["label"] == f"{p}\np={expected_p[p]}"
+        no, yes = ([row[1 + POPULATIONS.index(p)] for row in SIX if row[0] == arm] for arm in "ny")
+        pooled = (np.var(no, ddof=1) + np.var(yes, ddof=1)) / 2
+        t = (np.mean(no) - np.mean(yes)) / math.sqrt(pooled * 2 / 3)
+        assert (r["n_no"], r["n_yes"]) == (3, 3)
+        assert r["t_statistic"] == pytest.approx(t)
+        assert r["p_value"] == pytest.approx(round(student_p(t, 4), 4), abs=1e-9)
+        assert r["significant"] is (r["p_value"] < 0.05)
+        assert r["label"] == f"{p}\np={r['p_value']}"
+    assert out["b_cell"]["significant"] and not out["monocyte"]["significant"]
 
 
 def test_p_value_matches_series(spark):
@@ -337,3 +341,10 @@ def test_added_comparisons_stay_in_the_jvm_and_push_filters(spark, data_root, jo
     plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "MapInPandas" not in plan
     assert pushed in plan
+
+
+def test_equal_constant_arms_of_different_size_have_no_p(spark):
+    rows = [(arm, 7, 11, 13, 17, 19) for arm, n in (("n", 2), ("y", 13)) for _ in range(n)]
+    share = {p: F.col(p) / F.lit(67) * 100 for p in ("b_cell", "cd8_t_cell", "cd4_t_cell", "nk_cell", "monocyte")}
+    out = stats.compare_response(spark.createDataFrame(rows, WIDE), value=share).collect()
+    assert all(r["p_value"] is None and not r["significant"] for r in out)

@@ -82,7 +82,10 @@ def fit(sample: DataFrame, at_cut: float = 0.3, rivals: int = 4, seed: int = 0)
     shares = np.linspace(0, 1, 401)
     cuts = np.quantile(scores[0], shares)
     let_through = 1 - np.searchsorted(scores[1], cuts) / len(bad)
-    return QualityModel(weights, float(cuts[np.argmin(shares + let_through)]), at_cut)
+    cut = cuts[np.argmin(shares + let_through)]
+    below = scores[1][scores[1] < cut]
+    # Between the two labels' neighbouring scores, so that unseen documents have room on both sides.
+    return QualityModel(weights, float((cut + below[-1]) / 2 if len(below) else cut), at_cut)
 
 
 def score(docs: DataFrame, model: QualityModel, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:

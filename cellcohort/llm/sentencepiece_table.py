@@ -27,8 +27,6 @@ WORD = re.compile(" +[^ ]*")
 TABLE_WORDS = 250_000
 #: Longer words are segmented each time they occur, so that the table stays small.
 LONGEST_KEPT = 64
-#: Texts whose words are looked up together.
-ROWS_AT_ONCE = 1_000
 
 
 def words(text: str) -> list[str]:
@@ -89,13 +87,10 @@ def encode(docs: DataFrame, model_file: str, text_col: str = "text", ids_col: st
         table = word_table(model_file)
 
         def compute(texts: pa.Array) -> list[pa.Array]:
-            parts = []
-            for start in range(0, len(texts), ROWS_AT_ONCE):
-                rows = table.encode(texts.slice(start, ROWS_AT_ONCE).to_pylist())
-                ends = np.cumsum([0, *map(len, rows)]) // 4
-                ids = pa.array(np.frombuffer(b"".join(rows), np.int32))
-                parts.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids))
-            return [pa.concat_arrays(parts)]
+            rows = table.encode(texts.to_pylist())
+            ends = np.cumsum([0, *map(len, rows)]) // 4
+            ids = pa.array(np.frombuffer(b"".join(rows), np.int32))
+            return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)]
 
         return compute
 

@@ -6,8 +6,9 @@ significant first, and a window leaves as soon as it stands alone. What shares t
 1. The first digit of a window is its anchor: the ``GRAM`` bytes inside it with the smallest hash. Neighbouring
    windows have the same anchor, so they move as one run, and about 1 in 80 positions makes a record.
 2. The second digit is the text of the whole run. Runs with equal text are repeated in every window.
-3. Only runs that share their anchor with a different text are taken apart into windows, whose last
-   digit is their full ``length`` bytes.
+3. Only runs that share their anchor with a different text are taken apart, first into cells: up to ``CELL``
+   windows at fixed places around the anchor. Their digit is the text that all windows of a cell have in common.
+4. Only cells that share that text are taken apart into windows, whose last digit is their full ``length`` bytes.
 """
 
 from __future__ import annotations
@@ -19,17 +20,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellcohort.llm.batches import ROWS_AT_ONCE
 from cellcohort.llm.hashing import Stretches
 from cellcohort.session import work_dir
 
 GRAM = 40
+CELL = 16
 #: Windows of a text that are handled at once; longer texts are read in overlapping pieces.
 PIECE = 1 << 22
 PLACE = np.uint64((1 << 24) - 1)
 
 
 def find_runs(data: np.ndarray, length: int, offset: int = 0) -> list[np.ndarray]:
-    """Runs of windows with one anchor: first window, number of windows, anchor hash, hash of the whole run."""
+    """Runs of windows with one anchor: first window, number of windows, way to the anchor, hashes of anchor and whole run."""
     text = Stretches(data)
     grams = text.of_length(GRAM)
     least = grams & ~PLACE | np.arange(len(grams), dtype=np.uint64)  # of equal hashes, the leftmost
@@ -42,11 +45,14 @@ def find_runs(data: np.ndarray, length: int, offset: int = 0) -> list[np.ndarray
     first = np.flatnonzero(np.diff(anchors, prepend=-1))
     count = np.diff(first, append=len(anchors))
     anchor = anchors[first]
-    whole = text.between(first, first + count + length - 1) + (anchor - first).astype(np.uint64)
-    return [first + offset, count, grams[anchor].view(np.int64), whole.view(np.int64)]
+    lead = anchor - first
+    whole = text.between(first, first + count + length - 1) + lead.astype(np.uint64)
+    return [first + offset, count, lead, grams[anchor].view(np.int64), whole.view(np.int64)]
 
 
 def _runs(docs: DataFrame, length: int) -> DataFrame:
+    types = (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64())
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
@@ -59,34 +65,69 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
                 if found:
                     columns = [np.concatenate(c) for c in zip(*found)]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()))],
-                        names=["id", "start", "windows", "anchor", "whole"],
+                        [pa.array(c, t) for c, t in zip(columns, types)],
+                        names=["id", "start", "windows", "lead", "anchor", "whole"],
                     )
 
-    return docs.mapInArrow(run, "id bigint, start int, windows int, anchor bigint, whole bigint")
+    return docs.mapInArrow(run, "id bigint, start int, windows int, lead int, anchor bigint, whole bigint")
+
+
+def _numbered(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For ``counts`` of parts: the row that each part belongs to, and its number in that row."""
+    row = np.repeat(np.arange(len(counts)), counts)
+    return row, np.arange(len(row)) - (np.cumsum(counts) - counts)[row]
+
+
+def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict[str, np.ndarray], Stretches, np.ndarray]]:
+    """Small batches of runs: their columns, the hashes of their joined texts, and where each text starts."""
+    for batch in batches:
+        for k in range(0, batch.num_rows, ROWS_AT_ONCE):
+            part = batch.slice(k, ROWS_AT_ONCE)
+            texts = part.column("text").to_pylist()
+            columns = {c: part.column(c).to_numpy(zero_copy_only=False) for c in part.schema.names if c != "text"}
+            sizes = np.array([len(t) for t in texts])
+            yield columns, Stretches(np.frombuffer(b"".join(texts), np.uint8)), np.cumsum(sizes) - sizes
 
 
-def _windows(docs: DataFrame, length: int) -> DataFrame:
-    """The windows of the runs listed in column ``runs``: their full hash, place and whether the run is single."""
+def _cells(runs: DataFrame, length: int) -> DataFrame:
+    """The cells of each run: the run's place, the cell's number and the hash of what its windows have in common."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for key, text, runs in zip(*(batch.column(k) for k in range(3))):
-                data = np.frombuffer(text.as_buffer(), np.uint8)
-                start, count, anchor, single = (runs.values.field(k).to_numpy(zero_copy_only=False) for k in range(4))
-                low, high = int(start.min()), int((start + count).max()) + length - 1
-                first = np.repeat(start - low - np.cumsum(count) + count, count) + np.arange(count.sum())
-                hashes = Stretches(data[low:high]).between(first, first + length)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.repeat(anchor, count)), pa.array(hashes.view(np.int64)),
-                        pa.array(np.full(len(first), key.as_py())), pa.array(first + low, pa.int32()),
-                        pa.array(np.repeat(single, count)),
-                    ],
-                    names=["anchor", "window", "id", "start", "single"],
-                )
-
-    return docs.mapInArrow(run, "anchor bigint, window bigint, id bigint, start int, single boolean")
+        for r, text, at in _batches(batches):
+            low = (r["lead"] - r["windows"] + 1) // CELL
+            row, cell = _numbered(r["lead"] // CELL - low + 1)
+            cell = cell + low[row]
+            last = (at + r["lead"])[row] - cell * CELL
+            common = text.between(last, last - CELL + 1 + length) + cell.astype(np.uint64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(r["id"][row]), pa.array(r["start"][row]), pa.array(cell, pa.int32()), pa.array(common.view(np.int64))],
+                names=["id", "start", "cell", "common"],
+            )
+
+    return runs.select("id", "start", "windows", "lead", "text").mapInArrow(run, "id bigint, start int, cell int, common bigint")
+
+
+def _windows(cells: DataFrame, length: int) -> DataFrame:
+    """The windows of each cell, given with its run: their full hash, place and whether the run is single."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for r, text, at in _batches(batches):
+            last = r["lead"] - r["cell"] * CELL
+            low = np.maximum(last - CELL + 1, 0)
+            row, first = _numbered(np.minimum(last, r["windows"] - 1) - low + 1)
+            first = first + low[row]
+            hashes = text.between(at[row] + first, at[row] + first + length)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(r["anchor"][row]), pa.array(hashes.view(np.int64)), pa.array(r["id"][row]),
+                    pa.array(r["start"][row] + first, pa.int32()), pa.array(r["single"][row].astype(bool)),
+                ],
+                names=["anchor", "window", "id", "start", "single"],
+            )
+
+    return cells.select("id", "start", "windows", "lead", "anchor", "single", "cell", "text").mapInArrow(
+        run, "anchor bigint, window bigint, id bigint, start int, single boolean"
+    )
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -114,14 +155,24 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
 
     # One run stands for all of equal text; anchors with a single text need no closer look.
     texts_of_runs = shared.groupBy("anchor", "whole").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "start", "windows")).alias("one")
+        F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "start", "windows", "lead")).alias("one")
     )
     several = texts_of_runs.groupBy("anchor").count().where("count > 1").select("anchor")
     closer = (
         texts_of_runs.join(several, "anchor")
-        .groupBy("one.id").agg(F.collect_list(F.struct("one.start", "one.windows", "anchor", (F.col("copies") == 1).alias("single"))).alias("runs"))
+        .select("one.*", "anchor", (F.col("copies") == 1).alias("single"))
+        .groupBy("id").agg(F.collect_list(F.struct("start", "windows", "lead", "anchor", "single")).alias("runs"))
+    )
+    apart = stored(
+        texts.join(closer, "id").select("id", "text", F.explode("runs").alias("run")).select(
+            "id", "run.*", F.expr(f"substring(text, run.start + 1, run.windows + {length - 1})").alias("text")
+        ),
+        "apart",
     )
-    windows = stored(_windows(texts.join(closer, "id").select("id", "text", "runs"), length), "windows")
+    cells = stored(_cells(apart, length), "cells")
+    common = cells.groupBy("common").count().where("count > 1").select("common")
+    alike = cells.join(common, "common").select("id", "start", "cell")
+    windows = stored(_windows(apart.join(alike, ["id", "start"]), length), "windows")
     repeated = windows.groupBy("anchor", "window").count().where("count > 1").select("anchor", "window")
     spans = (
         shared.join(texts_of_runs.where("copies > 1").select("anchor", "whole"), ["anchor", "whole"])

@@ -146,20 +146,32 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
+    def several(df: DataFrame, keys: list[str], name: str) -> DataFrame:
+        """Keys of more than one row; stored, so that a join with them can split its hot keys."""
+        return stored(df.groupBy(*keys).count().where("count > 1").select(*keys), name)
+
+    def drop(*names: str) -> None:
+        """Remove tables of this run that nothing reads any more."""
+        for name in names:
+            path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
     texts = docs.select(
         docs[id_col].cast("long").alias("id"), F.coalesce(docs[text_col], F.lit("")).cast("binary").alias("text")
     )
     runs = stored(_runs(texts, length), "runs")
-    anchors = runs.groupBy("anchor").count().where("count > 1").select("anchor")
-    shared = stored(runs.join(anchors, "anchor"), "shared")
+    shared = stored(runs.join(several(runs, ["anchor"], "anchors"), "anchor"), "shared")
+    drop("runs", "anchors")
 
     # One run stands for all of equal text; anchors with a single text need no closer look.
-    texts_of_runs = shared.groupBy("anchor", "whole").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "start", "windows", "lead")).alias("one")
+    texts_of_runs = stored(
+        shared.groupBy("anchor", "whole").agg(
+            F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "start", "windows", "lead")).alias("one")
+        ),
+        "texts",
     )
-    several = texts_of_runs.groupBy("anchor").count().where("count > 1").select("anchor")
     closer = (
-        texts_of_runs.join(several, "anchor")
+        texts_of_runs.join(several(texts_of_runs, ["anchor"], "ambiguous"), "anchor")
         .select("one.*", "anchor", (F.col("copies") == 1).alias("single"))
         .groupBy("id").agg(F.collect_list(F.struct("start", "windows", "lead", "anchor", "single")).alias("runs"))
     )
@@ -170,10 +182,10 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
         "apart",
     )
     cells = stored(_cells(apart, length), "cells")
-    common = cells.groupBy("common").count().where("count > 1").select("common")
-    alike = cells.join(common, "common").select("id", "start", "cell")
+    alike = cells.join(several(cells, ["common"], "common"), "common").select("id", "start", "cell")
     windows = stored(_windows(apart.join(alike, ["id", "start"]), length), "windows")
-    repeated = windows.groupBy("anchor", "window").count().where("count > 1").select("anchor", "window")
+    drop("ambiguous", "apart", "cells", "common")
+    repeated = several(windows, ["anchor", "window"], "repeated")
     spans = (
         shared.join(texts_of_runs.where("copies > 1").select("anchor", "whole"), ["anchor", "whole"])
         .select("id", "start", (F.col("start") + F.col("windows") + length - 1).alias("end"))

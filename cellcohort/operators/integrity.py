@@ -81,20 +81,24 @@ def check_domains(tables: Mapping[str, DataFrame]) -> DataFrame:
     Columns: table_name, row_id, column_name, value (as text). Widths count
     Unicode characters and ignore trailing spaces; NULL always passes.
     """
-    frames = []
     checks: list[tuple[str, str, Column]] = [
         (t, c, declared_length(c) > limit) for t, c, limit in TEXT_LIMITS
     ] + [(t, c, outside_int32(c)) for t, c in INT_COLUMNS]
-    for t, c, bad in checks:
+    frames = []
+    for t in dict.fromkeys(t for t, _, _ in checks):
+        # All of a table's rules are tested on one scan of it.
+        values = F.array(
+            *[
+                F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"), bad.alias("bad"))
+                for table, c, bad in checks
+                if table == t
+            ]
+        )
+        row_id = F.col(PRIMARY_KEYS[t]).cast("bigint").alias("row_id")
         frames.append(
             tables[t]
-            .where(F.coalesce(bad, F.lit(False)))
-            .select(
-                F.lit(t).alias("table_name"),
-                F.col(PRIMARY_KEYS[t]).cast("bigint").alias("row_id"),
-                F.lit(c).alias("column_name"),
-                F.col(c).cast("string").alias("value"),
-            )
+            .select(F.lit(t).alias("table_name"), row_id, F.inline(F.filter(values, lambda v: v["bad"])))
+            .drop("bad")
         )
     return _union(frames)
 

@@ -2,8 +2,8 @@
 
 Each file is one row, so splitting it into lines, reading its header and
 binding columns by header name are per-row expressions: no shuffle, and a
-file's lines never leave the task that read it. Fields split on commas outside
-double quotes; quoted fields lose their quotes and doubled quotes inside.
+file's lines never leave the task that read it. Commas and line ends count only
+outside double quotes; quoted fields lose their quotes and doubled quotes inside.
 """
 
 from __future__ import annotations
@@ -34,26 +34,34 @@ SHEET_MISSING_TOKENS: tuple[str, ...] = (
     "<NA>",
 )
 
-# A comma that starts a new field: one followed by an even number of quote characters.
-_FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Marks of field and line ends: code points that Unicode keeps out of exchanged text.
+_FIELD_END, _LINE_END = "\ufdd0", "\ufdd1"
 
 
 def _unquote(field: Column) -> Column:
     """A field without its surrounding double quotes, doubled quotes inside made single."""
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_replace(F.substring(field, 2, F.length(field) - 2), '""', '"')
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(quoted, inner).otherwise(field)
 
 
 def _fields(line: Column) -> Column:
     """The CSV fields of one line as an array of strings, quotes removed."""
-    return F.transform(F.split(line, _FIELD_SEPARATOR, -1), _unquote)
+    return F.transform(F.split(line, _FIELD_END, -1), _unquote)
 
 
 def _lines(content: Column) -> Column:
-    """Non-blank lines of a file, byte-order mark removed, LF or CRLF line ends."""
-    text = F.regexp_replace(content, "^﻿", "")
-    return F.filter(F.split(text, "\r?\n"), lambda x: x != F.lit(""))
+    """Non-blank lines of a file with marked field ends, byte-order mark removed, LF or CRLF line ends.
+
+    Between double quotes, every second stretch of the text is quoted; only the others hold separators.
+    """
+
+    def marked(stretch: Column, n: Column) -> Column:
+        ends = F.translate(F.replace(stretch, F.lit("\r\n"), F.lit("\n")), ",\n", _FIELD_END + _LINE_END)
+        return F.when(n % 2 == 0, ends).otherwise(stretch)
+
+    text = F.regexp_replace(content, "^\ufeff", "")
+    return F.filter(F.split(F.array_join(F.transform(F.split(text, '"', -1), marked), '"'), _LINE_END, -1), lambda x: x != F.lit(""))
 
 
 def spread_files(files: DataFrame, parallelism: int | None = None) -> DataFrame:

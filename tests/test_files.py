@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import datetime
 import glob
+import io
 import os
 from collections import Counter
 
@@ -28,12 +29,11 @@ def _value(text: str, spark_type: str):
 
 
 def python_parse(file_id: int, content: str) -> tuple[list[tuple], tuple | None]:
-    """Rows and error of one file, parsed line by line with the csv module."""
+    """Rows and error of one file, parsed with the csv module."""
     if content == "":
         return [], ("empty", None)
     text = content[1:] if content.startswith("﻿") else content
-    lines = [line for line in text.replace("\r\n", "\n").split("\n") if line != ""]
-    parsed = [next(csv.reader([line])) for line in lines]
+    parsed = [fields for fields in csv.reader(io.StringIO(text, newline="")) if fields]
     header = parsed[0] if parsed else []
     missing = [c for c in SHEET_COLUMNS if c not in header]
     if missing:
@@ -106,6 +106,20 @@ def test_edge_cases(spark):
     }
 
 
+def test_quoted_line_breaks_and_odd_fields_leave_other_rows_intact(spark):
+    odd = [
+        LINE.replace("pat07", '"pat\r\n07, left\nside"'),
+        LINE.replace("pat07", '"' + '""' * 50_000 + '"'),
+        LINE.replace("renal", '""').replace("pat07", '"a,""b"",c"'),
+    ]
+    contents = [HEADER + "\r\n" + "\r\n".join([LINE, line, LINE]) + "\r\n" for line in odd]
+    want = [row for n, content in enumerate(contents, start=1) for row in python_parse(n, content)[0]]
+    contents.append(HEADER + "\n" + LINE.replace(",58,", ",99999999999,") + "\n")
+    rows = parse_files(_uploads(spark, contents)).collect()
+    assert Counter(tuple(r) for r in rows if r["file_id"] < 4) == Counter(want) and len(want) == 9
+    assert [r["age"] for r in rows if r["file_id"] == 4] == [None]
+
+
 def test_streamed_files_give_the_batch_rows_and_resume(spark, data_root, scratch):
     tables_dir = f"{data_root}/sf0.01"
     source = streams.table_source(tables_dir, "sheet_files")

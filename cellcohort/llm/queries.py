@@ -49,7 +49,7 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def toxic_documents(spark: SparkSession, tables_dir: str, per_class: int = 3_000) -> DataFrame:
-    """Score every document's toxicity; learned from labels outside fold 0 of 5, ``per_class`` rows a label at most."""
+    """Score every document's toxicity; learned from labels outside fold 0 of 5, about ``per_class`` rows a label."""
     docs, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
     learned = labels.where(samples.fold("doc_id", 5) != 0)
     model = toxicity.fit(samples.labelled(docs, learned, "toxic", per_class))
@@ -57,7 +57,7 @@ def toxic_documents(spark: SparkSession, tables_dir: str, per_class: int = 3_000
 
 
 def document_quality(spark: SparkSession, tables_dir: str, per_class: int = 3_000) -> DataFrame:
-    """Score every document's quality; learned from labels outside fold 0 of 5, ``per_class`` rows a label at most."""
+    """Score every document's quality; learned from labels outside fold 0 of 5, about ``per_class`` rows a label."""
     docs, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
     learned = labels.where(samples.fold("doc_id", 5) != 0)
     model = quality.fit(samples.labelled(docs, learned, "quality", per_class), at_cut=0.3)
@@ -74,7 +74,7 @@ def _judged(scored: DataFrame, folds: int, held_out: int, least: float) -> DataF
 
 
 def language_model(docs: DataFrame, per_language: int = 500) -> language.LanguageModel:
-    """Learn languages from ``documents`` outside fold 1 of 3, ``per_language`` rows each at most."""
+    """Learn languages from ``documents`` outside fold 1 of 3, about ``per_language`` rows each."""
     return language.fit(samples.labelled(docs, docs.where(samples.fold("doc_id", 3) != 1), "lang", per_language))
 
 

@@ -75,23 +75,25 @@ def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
+def _domain_rules(table: str) -> dict[str, Column]:
+    """Per limited column of ``table``: true where its value is too long or outside 32-bit integers."""
+    long = {c: declared_length(c) > limit for t, c, limit in TEXT_LIMITS if t == table}
+    return long | {c: outside_int32(c) for t, c in INT_COLUMNS if t == table}
+
+
 def check_domains(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Values too long for their declared width or outside 32-bit integers.
 
     Columns: table_name, row_id, column_name, value (as text). Widths count
     Unicode characters and ignore trailing spaces; NULL always passes.
     """
-    checks: list[tuple[str, str, Column]] = [
-        (t, c, declared_length(c) > limit) for t, c, limit in TEXT_LIMITS
-    ] + [(t, c, outside_int32(c)) for t, c in INT_COLUMNS]
     frames = []
-    for t in dict.fromkeys(t for t, _, _ in checks):
+    for t in PRIMARY_KEYS:
         # All of a table's rules are tested on one scan of it.
         values = F.array(
             *[
                 F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"), bad.alias("bad"))
-                for table, c, bad in checks
-                if table == t
+                for c, bad in _domain_rules(t).items()
             ]
         )
         row_id = F.col(PRIMARY_KEYS[t]).cast("bigint").alias("row_id")
@@ -103,6 +105,33 @@ def check_domains(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
+def refusal_reasons(table: str, rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """``rows`` of ``table`` with ``reason``: why a store that enforces the rules refuses the row, or NULL.
+
+    The first that holds: null_name, out_of_domain, no_parent (no such key in ``parents``, the rows
+    accepted before), duplicate_name (an accepted row with a smaller key has the name).
+    """
+    key, name = PRIMARY_KEYS[table], UNIQUE_NAMES.get(table)
+    columns = rows.columns
+    orphan = F.lit(False)
+    for child, column, parent, parent_key in FOREIGN_KEYS:
+        if child == table:
+            keys = parents[parent].select(F.col(parent_key).alias(f"_{column}"))
+            rows = rows.join(keys, F.col(column) == F.col(f"_{column}"), "left")
+            orphan = orphan | (F.col(column).isNotNull() & F.col(f"_{column}").isNull())
+    broken = reduce(lambda a, b: a | b, [F.coalesce(bad, F.lit(False)) for bad in _domain_rules(table).values()])
+    reason = F.when(broken, "out_of_domain").when(orphan, "no_parent")
+    if name is None:
+        return rows.select(*columns, reason.alias("reason"))
+    judged = rows.select(*columns, F.when(F.col(name).isNull(), "null_name").otherwise(reason).alias("reason"))
+    # The smallest key of each name is unique, so a common name's rows never meet in one task.
+    first = judged.where("reason is null").groupBy(name).agg(F.min(key).alias("_first")).select("_first")
+    again = F.when(F.col("_first").isNull(), "duplicate_name")
+    return judged.join(first, F.col(key) == F.col("_first"), "left").select(
+        *columns, F.coalesce("reason", again).alias("reason")
+    )
+
+
 def samples_count_rows(samples: DataFrame, cell_counts: DataFrame) -> DataFrame:
     """Samples that do not have exactly one cell_counts row: sample_id, count_rows (0 or >= 2)."""
     per_sample = (

@@ -431,3 +431,55 @@ def welch_t_test(
         t.alias("t_statistic"),
         two_sided_p(t, dof).alias("p_value"),
     )
+
+
+def separating_cutoffs(
+    df: DataFrame,
+    arm: str = "response",
+    arms: tuple[str, str] = ARMS,
+    populations: Sequence[str] = POPULATIONS,
+    value: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """How well each population's value alone tells ``arms[1]`` from ``arms[0]``, and the best cutoff.
+
+    Returns population, n_a, n_b, auc (the share of pairs in which the second arm's value is greater, ties
+    counting half), cutoff (the value at or above which the arms' shares differ most, the smallest such) and
+    those shares, share_a and share_b. NULL values are left out; without a value in either arm all but the
+    sizes are NULL. Distinct values are counted first, then ordered across the cluster.
+    """
+    sizes = _explode_populations(
+        arm_moments(df, (), arm, arms, populations, value), [], {"nv_a": "bigint", "nv_b": "bigint"}, populations
+    )
+    a, b = arms
+    compared = {p: (value or {}).get(p, F.col(p)).cast("double") for p in populations}
+    values = [F.struct(F.lit(p).alias("population"), v.alias("v")) for p, v in compared.items()]
+    counts = (
+        df.where(F.col(arm).isin(a, b)).select(arm, F.inline(F.array(*values))).where(F.col("v").isNotNull())
+        .groupBy("population", "v").agg(F.count_if(F.col(arm) == a).alias("a"), F.count_if(F.col(arm) == b).alias("b"))
+    )
+    for c in ("a", "b"):
+        placed = ordered_positions(counts, ["population"], ["v"], c)
+        counts = placed.withColumn(f"below_{c}", F.col("_first") - 1).drop("_first", "_last")
+
+    def times(x: Column, y: Column) -> Column:
+        return x.cast("decimal(19,0)") * y.cast("decimal(19,0)")  # exact beyond 64 bits
+
+    from_a, from_b = (F.col(f"nv_{c}") - F.col(f"below_{c}") for c in "ab")
+    gap = F.abs(times(from_b, F.col("nv_a")) - times(from_a, F.col("nv_b")))
+    best = (
+        counts.join(F.broadcast(sizes), "population").groupBy("population").agg(
+            F.sum(times(F.col("b"), 2 * F.col("below_a") + F.col("a"))).alias("wins"),
+            F.max_by(F.struct("v", from_a.alias("a"), from_b.alias("b")), F.struct(gap, -F.col("v"))).alias("best"),
+        )
+    )
+    both = (F.col("nv_a") > 0) & (F.col("nv_b") > 0)
+    pairs = F.col("nv_a").cast("double") * F.col("nv_b")
+    return sizes.join(best, "population", "left").select(
+        "population",
+        F.col("nv_a").alias("n_a"),
+        F.col("nv_b").alias("n_b"),
+        F.when(both, F.col("wins").cast("double") / 2 / pairs).alias("auc"),
+        F.when(both, F.col("best.v")).alias("cutoff"),
+        F.when(both, F.col("best.a") / F.col("nv_a")).alias("share_a"),
+        F.when(both, F.col("best.b") / F.col("nv_b")).alias("share_b"),
+    )

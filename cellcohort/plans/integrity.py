@@ -8,11 +8,13 @@ the session's checkpoint folder), one sub-folder per table.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellcohort.operators import integrity
+from cellcohort.schema import PRIMARY_KEYS, WAREHOUSE_TABLES
 from cellcohort.session import work_dir
 from cellcohort.sources.tables import read_table, warehouse
 
@@ -81,3 +83,23 @@ def delete_treatments_set_null(spark: SparkSession, tables_dir: str, out_dir: st
     listing, updated = integrity.delete_set_null(tables, F.col("treatment_name") == "tr2")
     write_tables(updated, out_dir or work_dir(spark, "delete-treatments"))
     return listing
+
+
+def migrate_warehouse(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Copy the stored tables to a new location that keeps every rule, setting aside the rows that break one.
+
+    Parents go before children, so a refused row takes those that refer to it along. Copied rows go to
+    ``out_dir/<table>``, refused ones with their ``reason`` to ``out_dir/refused/<table>``; returned is one
+    row per refused row: table_name, row_id and reason.
+    """
+    out = (out_dir or work_dir(spark, "migrated")).rstrip("/")
+    copied, refused = {}, []
+    for name, rows in warehouse(spark, tables_dir).items():
+        judged = integrity.refusal_reasons(name, rows.select(*[c for c, _ in WAREHOUSE_TABLES[name]]), copied)
+        judged = judged.checkpoint(eager=True)
+        write_tables({name: judged.where("reason is null").drop("reason")}, out)
+        write_tables({name: judged.where("reason is not null")}, f"{out}/refused")
+        copied[name] = spark.read.parquet(f"{out}/{name}")
+        row_id = F.col(PRIMARY_KEYS[name]).cast("bigint").alias("row_id")
+        refused.append(spark.read.parquet(f"{out}/refused/{name}").select(F.lit(name).alias("table_name"), row_id, "reason"))
+    return reduce(DataFrame.unionByName, refused)

@@ -20,6 +20,7 @@ def oracle_sql() -> dict[str, str]:
         "compare_counts": s.COMPARE_COUNTS_SQL,
         "run_analysis": s.COMPARE_COUNTS_SQL,
         "compare_percentages": s.COMPARE_PERCENTAGES_SQL,
+        "response_cutoffs": s.RESPONSE_CUTOFFS_SQL,
         "compare_counts_per_subject": s.COMPARE_COUNTS_PER_SUBJECT_SQL,
         "compare_percentages_per_subject": s.COMPARE_PERCENTAGES_PER_SUBJECT_SQL,
         "compare_all_cohorts": s.COMPARE_ALL_COHORTS_SQL,
@@ -51,6 +52,7 @@ def oracle_sql() -> dict[str, str]:
         "check_not_null": w.CHECK_NOT_NULL_SQL,
         "check_foreign_keys": w.CHECK_FOREIGN_KEYS_SQL,
         "check_domains": w.CHECK_DOMAINS_SQL,
+        "migrate_warehouse": w.MIGRATE_WAREHOUSE_SQL,
         "samples_count_rows": w.SAMPLES_COUNT_ROWS_SQL,
         "cascade_delete_projects": w.CASCADE_DELETE_PROJECTS_SQL,
         "cascade_delete_subjects": w.CASCADE_DELETE_SUBJECTS_SQL,

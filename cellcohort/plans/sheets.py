@@ -91,6 +91,14 @@ def compare_percentages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.compare_response(cohort, value=percentage_values())
 
 
+def response_cutoffs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per population of the default cohort: how well its percentage alone tells responders apart, and where to cut."""
+    cohort = select_cohort(sample_sheet(spark, tables_dir)).select("response", *POPULATIONS)
+    return stats.separating_cutoffs(cohort, value=percentage_values()).withColumnsRenamed(
+        {"n_a": "n_no", "n_b": "n_yes", "share_a": "no_share", "share_b": "yes_share"}
+    ).select("population", "n_no", "n_yes", "auc", "cutoff", "yes_share", "no_share")
+
+
 def compare_counts_per_subject(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The default-cohort responder comparison on counts with one mean per subject and arm.
 

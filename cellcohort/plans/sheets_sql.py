@@ -256,3 +256,25 @@ COMPARE_PERCENTAGES_PER_SUBJECT_SQL = _compare(
     )
     + ") WHERE v IS NOT NULL"
 )
+
+RESPONSE_CUTOFFS_SQL = f"""
+WITH l AS ({_long(f"(SELECT * FROM sample_sheet WHERE {DEFAULT_COHORT})", "response",
+                  "CAST({p} AS DOUBLE) / NULLIF(" + TOTAL + ", 0) * 100")}),
+v AS (
+  SELECT population, v, count(*) FILTER (WHERE response = 'n') AS a, count(*) FILTER (WHERE response = 'y') AS b
+  FROM l WHERE v IS NOT NULL AND response IN ('n', 'y') GROUP BY population, v
+),
+c AS (
+  SELECT *, sum(a) OVER up AS from_a, sum(b) OVER up AS from_b,
+    sum(a) OVER (PARTITION BY population) AS n_a, sum(b) OVER (PARTITION BY population) AS n_b
+  FROM v WINDOW up AS (PARTITION BY population ORDER BY v DESC)
+),
+best AS (
+  SELECT population, n_a, n_b, v AS cutoff, from_a / n_a AS no_share, from_b / n_b AS yes_share
+  FROM c QUALIFY row_number() OVER (PARTITION BY population ORDER BY abs(from_b * n_a - from_a * n_b) DESC, v) = 1
+),
+area AS (SELECT population, sum(b * (n_a - from_a + a / 2)) / any_value(n_a * n_b) AS auc FROM c GROUP BY population)
+SELECT p.population, CAST(coalesce(n_a, 0) AS BIGINT) AS n_no, CAST(coalesce(n_b, 0) AS BIGINT) AS n_yes,
+  CASE WHEN n_a * n_b > 0 THEN auc END AS auc, CASE WHEN n_a * n_b > 0 THEN cutoff END AS cutoff,
+  CASE WHEN n_a * n_b > 0 THEN yes_share END AS yes_share, CASE WHEN n_a * n_b > 0 THEN no_share END AS no_share
+FROM (SELECT unnest({list(POPULATIONS)}) AS population) p LEFT JOIN best USING (population) LEFT JOIN area USING (population)"""

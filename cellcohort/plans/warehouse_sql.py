@@ -165,3 +165,35 @@ WITH dt AS (SELECT DISTINCT treatment_id FROM treatments WHERE treatment_name =
 SELECT 'treatments' AS table_name, treatment_id AS row_id, 'deleted' AS action FROM dt
 UNION ALL
 SELECT 'samples', sample_id, 'nulled' FROM samples WHERE treatment_id IN (SELECT treatment_id FROM dt)"""
+
+
+def _migrated(table: str, key: str, name: str | None, orphan: str) -> str:
+    """Two views: the rows of ``table`` with the reason for refusal, and the copied rows."""
+    null_name = f"WHEN {name} IS NULL THEN 'null_name'" if name else ""
+    again = f"row_number() OVER (PARTITION BY reason, {name} ORDER BY {key}) > 1" if name else "false"
+    return f"""
+{table}_1 AS (
+  SELECT *, CASE {null_name} WHEN {key} IN (SELECT row_id FROM domains WHERE table_name = '{table}') THEN 'out_of_domain'
+    WHEN {orphan} THEN 'no_parent' END AS reason FROM {table}
+),
+{table}_2 AS (
+  SELECT * REPLACE (CASE WHEN reason IS NULL AND {again} THEN 'duplicate_name' ELSE reason END AS reason) FROM {table}_1
+)"""
+
+
+def _orphan(column: str, parent: str, key: str) -> str:
+    return f"({column} IS NOT NULL AND {column} NOT IN (SELECT {key} FROM {parent}_2 WHERE reason IS NULL))"
+
+
+MIGRATE_WAREHOUSE_SQL = f"WITH domains AS ({CHECK_DOMAINS_SQL})," + ",".join([
+    _migrated("projects", "project_id", "project_name", "false"),
+    _migrated("treatments", "treatment_id", "treatment_name", "false"),
+    _migrated("subjects", "subject_id", "subject_name", _orphan("project_id", "projects", "project_id")),
+    _migrated("samples", "sample_id", None, _orphan("subject_id", "subjects", "subject_id") + " OR "
+              + _orphan("treatment_id", "treatments", "treatment_id")),
+    _migrated("cell_counts", "cell_count_id", None, _orphan("sample_id", "samples", "sample_id")),
+]) + "\nUNION ALL\n".join(
+    f"\nSELECT '{t}' AS table_name, CAST({k} AS BIGINT) AS row_id, reason FROM {t}_2 WHERE reason IS NOT NULL"
+    for t, k in [("projects", "project_id"), ("treatments", "treatment_id"), ("subjects", "subject_id"),
+                 ("samples", "sample_id"), ("cell_counts", "cell_count_id")]
+)

@@ -9,6 +9,8 @@ outside double quotes; quoted fields lose their quotes and doubled quotes inside
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -125,24 +127,37 @@ def _typed(raw: Column, spark_type: str) -> Column:
     return value
 
 
-def parse_files(files: DataFrame, columns: Sequence[str] = SHEET_COLUMNS) -> DataFrame:
+def parse_files(
+    files: DataFrame, columns: Sequence[str] = SHEET_COLUMNS, keep: Sequence[str] = (), misread: str | None = None
+) -> DataFrame:
     """Typed rows of every readable file: file_id, row_no (data line from 1) and ``columns``.
 
     Columns bind by header name in any order; extra columns are dropped.
-    Files that are empty or lack a column give no rows (see ``file_errors``).
+    Files that are empty or lack a column give no rows (see ``file_errors``). ``keep`` names columns of
+    ``files`` to repeat on each row; ``misread`` names a flag for rows with text where a whole number belongs.
     """
     checked = with_header(files, columns).where((F.col("content") != "") & (F.size("_missing") == 0))
     positions = {c: F.array_position(F.col("_header"), F.lit(c)) for c in columns}
     exploded = checked.select(
         "file_id",
+        *keep,
         *[positions[c].cast("int").alias(f"_i_{c}") for c in columns],
         F.posexplode("_data").alias("_pos", "_line"),
     )
     fields = exploded.select(
-        "file_id", "_pos", *[f"_i_{c}" for c in columns], _fields(F.col("_line")).alias("_f")
+        "file_id", *keep, "_pos", *[f"_i_{c}" for c in columns], _fields(F.col("_line")).alias("_f")
     )
+
+    def value(c: str, spark_type: str) -> Column:
+        return _typed(_field_at(F.col("_f"), F.col(f"_i_{c}")), spark_type)
+
+    lost = [
+        value(c, "string").isNotNull() & value(c, SHEET_TYPES[c]).isNull() for c in columns if SHEET_TYPES[c] != "string"
+    ]
     return fields.select(
         "file_id",
+        *keep,
         (F.col("_pos") + 1).cast("int").alias("row_no"),
-        *[_typed(_field_at(F.col("_f"), F.col(f"_i_{c}")), SHEET_TYPES[c]).alias(c) for c in columns],
+        *[value(c, SHEET_TYPES[c]).alias(c) for c in columns],
+        *([reduce(or_, lost, F.lit(False)).alias(misread)] if misread else []),
     )

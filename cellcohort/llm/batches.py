@@ -38,6 +38,8 @@ def add_columns(
         for batch in (b.slice(k, ROWS_AT_ONCE) for b in batches for k in range(0, b.num_rows, ROWS_AT_ONCE)):
             columns = compute(batch.column(len(kept)))
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *columns], names=[*kept, *added.names])
+        batch = columns = None
+        pa.default_memory_pool().release_unused()  # the worker outlives the task
 
     return df.select(*[df[_quoted(c)] for c in kept], df[_quoted(source)].alias(inner)).mapInArrow(run, out)
 

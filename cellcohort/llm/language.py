@@ -102,9 +102,14 @@ def fit(sample: DataFrame) -> LanguageModel:
     """Learn from ``sample`` (``label``: the language; ``text``), which must be bounded."""
 
     def make():
-        return lambda texts: [
-            pa.array([(shares(t) * SCALE).astype(np.float32).tolist() for t in texts.to_pylist()], pa.list_(pa.float32()))
-        ]
+        def compute(texts: pa.Array) -> list[pa.Array]:
+            # One flat array of all rows' shares; a Python number for each would take eight times the memory.
+            flat = np.empty((len(texts), BUCKETS), np.float32)
+            for row, text in zip(flat, texts):
+                row[:] = shares(text.as_py()) * SCALE
+            return [pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * BUCKETS, flat.ravel())]
+
+        return compute
 
     rows = add_columns(sample, "text", "shares array<float>", make, keep=["label"]).select(
         "label", array_to_vector(F.col("shares").cast("array<double>")).alias("features")

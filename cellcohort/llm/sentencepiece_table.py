@@ -24,7 +24,7 @@ MARK = "▁"
 #: A marked word: its leading spaces and what follows up to the next space.
 WORD = re.compile(" +[^ ]*")
 #: Words a worker keeps (about 250 bytes each); beyond that it starts a new table, which changes no result.
-TABLE_WORDS = 250_000
+TABLE_WORDS = 100_000
 #: Longer words are segmented each time they occur, so that the table stays small.
 LONGEST_KEPT = 64
 

@@ -1,8 +1,9 @@
 """Main text of web pages by composite text density.
 
 Every element's density is its characters per tag, lowered by the share of them that stands in links.
-The element whose children's densities have the largest sum is the centre of the content, and its container
-is taken; the lowest density on the path up to the body is the threshold below which lists of links are left out.
+The element whose children's densities have the largest sum is the centre of the content, and the lowest density
+on the path from there up to the body is the threshold. From the body down, every branch that reaches it, or that holds
+a paragraph of prose, gives the container of its own largest sum, so text spread over several sections stays whole.
 Elements that name their purpose (menus, footers, adverts, forms, comments and the like) are removed first.
 """
 
@@ -43,6 +44,9 @@ BLOCKS = frozenset(
 #: An opening tag that ends an open element of these names, up to the nearest holder.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 HOLDERS = frozenset("ul ol dl table div article section main body".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: A block with so many characters outside links is prose. Short paragraphs beside long ones can miss the threshold.
+PARAGRAPH = 100
 #: Deeper elements are read as if they stood at this depth.
 DEEPEST = 200
 
@@ -58,6 +62,9 @@ class Node:
     link_tags: int = 0
     density: float = 0.0
     density_sum: float = 0.0
+    own: int = 0  # characters outside links and inner blocks
+    longest: int = 0  # the largest ``own`` of the blocks from here down
+    centre: Node | None = None  # the element with the largest density sum from here down
 
 
 def parse(page: str) -> Node:
@@ -138,30 +145,52 @@ def measure(root: Node) -> None:
             base = math.log(node.chars / max(1, plain) * links + share * node.chars + math.e)
             inner = node.chars / max(1, links) * max(1, node.tags) / max(1, node.link_tags)
             node.density = node.chars / max(1, node.tags) * math.log(max(1.0, inner)) / base
-    for node in order:
-        node.density_sum = sum(p.density for p in node.parts if isinstance(p, Node))
+    for node in reversed(order):
+        inner = [p for p in node.parts if isinstance(p, Node) and p.chars]
+        node.density_sum = sum(p.density for p in inner) or node.density
+        node.centre = max([node, *(p.centre for p in inner)], key=lambda n: n.density_sum)
+        if node.name != "a":
+            node.own = sum(len(p.strip()) for p in node.parts if isinstance(p, str))
+            node.own += sum(p.own for p in inner if p.name not in BLOCKS)
+        node.longest = max([node.own, *(p.longest for p in inner)])
+
+
+def path_up(node: Node, top: Node) -> list[Node]:
+    """``node`` and its ancestors up to ``top``."""
+    path = [node]
+    while path[-1] is not top:
+        path.append(path[-1].parent)
+    return path
 
 
-def content(root: Node) -> tuple[Node, float]:
-    """The container of the largest density sum, and the lowest density from that element up to the body."""
-    best, stack = root, [root]
-    while stack:
-        node = stack.pop()
-        if node.density_sum > best.density_sum:
-            best = node
-        stack.extend(p for p in node.parts if isinstance(p, Node))
-    path = [best]
-    while path[-1].parent is not None:
-        path.append(path[-1].parent)
+def container(top: Node) -> Node:
+    """The element below or at ``top`` that holds its centre whole."""
+    path = path_up(top.centre, top)
     # A single paragraph can have the largest sum; its heading and neighbours stand beside it.
-    chosen = next((n for n in path if n.name in ("article", "main")), None) or next(n for n in path if n.name in HOLDERS)
-    return chosen, min(n.density for n in path)
+    return next((n for n in path if n.name in ("article", "main")), None) or next((n for n in path if n.name in HOLDERS), top)
+
+
+def branches(node: Node, least: float) -> list:
+    """The parts of ``node``, in page order, that hold main text although ``node`` is not main text as a whole."""
+    found, follows = [], False
+    for part in reversed(node.parts):
+        if isinstance(part, str) or part.name not in BLOCKS and not part.longest > part.own:
+            if node.own >= PARAGRAPH:
+                found.append(part)
+        elif part.chars:
+            prose = part.longest >= PARAGRAPH and 2 * part.link_chars <= part.chars
+            # A heading belongs to what it stands above.
+            if part.name not in HEADINGS or part.density >= least:
+                follows = part.density >= least or prose or part.centre is node.centre
+            if follows:
+                found.append(part)
+    return found[::-1]
 
 
 def main_text(page: str | None) -> str:
     """The page's main text, one line per block; '' for a null or empty page or one without main text.
 
-    Within the chosen element, a block whose text is mostly links is left out if its density is below the threshold.
+    Within a chosen element, a block whose text is mostly links is left out if its density is below the threshold.
     """
     if not page:
         return ""
@@ -169,23 +198,26 @@ def main_text(page: str | None) -> str:
     measure(root)
     if not root.chars:
         return ""
-    best, least = content(root)
+    least = min(n.density for n in path_up(root.centre, root))
     lines: list[list[str]] = [[]]
-    stack: list = [best]
+    chosen: set[int] = set()
+    stack: list = [(root, False)]  # each part, and whether it stands in a chosen element
     while stack:
-        part = stack.pop()
+        part, inside = stack.pop()
         if part is None:
             lines.append([])
         elif isinstance(part, str):
             lines[-1].append(part)
         elif part.name == "br":
             lines[-1].append(" ")
-        elif part is best or not (part.name in BLOCKS and part.density < least and 2 * part.link_chars > part.chars):
-            block = part.name in BLOCKS
-            if block:
+        elif not (inside and part.name in BLOCKS and part.density < least and 2 * part.link_chars > part.chars):
+            if not inside:
+                chosen.add(id(container(part)))
+                inside = id(part) in chosen
+            if part.name in BLOCKS:
                 lines.append([])
-                stack.append(None)
-            stack.extend(reversed(part.parts))
+                stack.append((None, inside))
+            stack.extend((p, inside) for p in reversed(part.parts if inside else branches(part, least)))
     joined = (" ".join("".join(line).split()) for line in lines)
     return "\n".join(line for line in joined if line)
 

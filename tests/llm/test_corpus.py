@@ -127,6 +127,18 @@ def test_main_text_leaves_out_what_surrounds_it():
     ]
 
 
+def test_main_text_spread_over_siblings_is_whole():
+    def part(name: str, seed: int, n: int) -> tuple[str, list[str]]:
+        found = [_text(seed + k, n) for k in range(5)]
+        return f"<{name}>{''.join(f'<p>{x}</p>' for x in found)}</{name}>", found
+
+    links = "<div>" + "".join(f'<a href="/{k}">Page {k}</a> ' for k in range(30)) + "</div>"
+    for name in ("section", "div", "article"):
+        (a, first), (b, second), (c, third) = part(name, 70, 60), part(name, 80, 60), part(name, 90, 20)
+        page = f"<body>{links}<h1>Title</h1>{a}{links}<div>{b}</div>{c}<div>Page 1 of 1</div></body>"
+        assert html_text.main_text(page).split("\n") == ["Title", *first, *second, *third]
+
+
 def test_pattern_spans_equal_plain_searches():
     draw = random.Random(5)
     parts = ["a", ".", "@", "1", "23", "255", "256", "+", "-", " ", "(", ")", "_", "4111111111111111", "b.c", "é", "\n"]

@@ -55,6 +55,7 @@ DEEPEST = 200
 class Node:
     name: str
     parent: Node | None = None
+    removed: bool = False
     parts: list = field(default_factory=list)  # texts and nodes, in page order
     chars: int = 0
     tags: int = 0
@@ -70,10 +71,10 @@ class Node:
 def parse(page: str) -> Node:
     """The page's elements below one root, without those that hold no main text."""
     root = Node("body")
-    path, skipped, at = [root], None, 0
+    path, at = [root], 0
 
     def add_text(text: str) -> None:
-        if text and skipped is None:
+        if text and not path[-1].removed:
             path[-1].parts.append(html.unescape(text))
 
     for tag in MARKUP.finditer(page):
@@ -82,41 +83,37 @@ def parse(page: str) -> Node:
         name = (tag["name"] or "").lower()
         if not name:
             continue
-        if skipped is not None:  # inside a removed element only its own name counts
-            if name == skipped[0]:
-                skipped[1] += -1 if tag["close"] else 1
-                if not skipped[1]:
-                    skipped = None
-            continue
         if tag["close"]:
             for k in range(len(path) - 1, 0, -1):
                 if path[k].name == name:
                     del path[k:]
                     break
             continue
-        if name in ASIDE or (tag["attributes"] and name not in ("body", "html") and PURPOSE.search(tag["attributes"])):
-            if name not in VOID:
-                skipped = [name, 1]
-            if name in BLOCKS:
-                path[-1].parts.append(Node("hr", path[-1]))
-            continue
+        if path[-1].name == "head" and name not in VOID:  # all else that a head may hold is raw content
+            path.pop()
         if name in BLOCKS:  # a paragraph ends where the next block begins
             for k in range(len(path) - 1, 0, -1):
                 if path[k].name == "p":
                     del path[k:]
                     break
-                if path[k].name in HOLDERS:
+                if path[k].name in HOLDERS or path[k].name in ASIDE:
                     break
         if name in ENDS:
             for k in range(len(path) - 1, 0, -1):
                 if path[k].name in ENDS[name]:
                     del path[k:]
                     break
-                if path[k].name in HOLDERS:
+                if path[k].name in HOLDERS or path[k].name in ASIDE:
                     break
-        node = Node(name, path[-1])
-        path[-1].parts.append(node)
-        if name not in VOID and len(path) < DEEPEST:
+        # A removed element stays on the path, so that it ends where any other would, also without an end tag.
+        within = path[-1].removed
+        aside = name in ASIDE or bool(tag["attributes"] and name not in ("body", "html") and PURPOSE.search(tag["attributes"]))
+        node = Node(name, path[-1], removed=within or aside)
+        if not node.removed:
+            path[-1].parts.append(node)
+        elif not within and name in BLOCKS:
+            path[-1].parts.append(Node("hr", path[-1]))
+        if name not in VOID and (len(path) < DEEPEST or aside and not within):
             path.append(node)
     add_text(page[at:])
     return root

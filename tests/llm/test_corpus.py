@@ -139,6 +139,20 @@ def test_main_text_spread_over_siblings_is_whole():
         assert html_text.main_text(page).split("\n") == ["Title", *first, *second, *third]
 
 
+def test_removed_elements_end_without_an_end_tag():
+    first, second = _text(95, 12), _text(96, 12)
+    for page in (
+        f'<p class="notice">We use cookies<p>{first}<p>{second}',
+        f'<ul><li class="share">Send<li>{first}</ul><p>{second}',
+        f'<ul><li class="share">Send</ul><p>{first}<p>{second}',
+        f'<div><nav><a href="/">Home</a></div><p>{first}<p>{second}',
+        f"<head><meta charset=utf-8><title>T</title><body><p>{first}<p>{second}",
+        f"<nav><p>One<div>Two</nav><p>{first}<p>{second}",
+        f"<p>{first}<button><div>Send</div></button></p><p>{second}",
+    ):
+        assert html_text.main_text(page) == f"{first}\n{second}", page
+
+
 def test_pattern_spans_equal_plain_searches():
     draw = random.Random(5)
     parts = ["a", ".", "@", "1", "23", "255", "256", "+", "-", " ", "(", ")", "_", "4111111111111111", "b.c", "é", "\n"]

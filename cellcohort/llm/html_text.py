@@ -4,7 +4,8 @@ Every element's density is its characters per tag, lowered by the share of them
 The element whose children's densities have the largest sum is the centre of the content, and the lowest density
 on the path from there up to the body is the threshold. From the body down, every branch that reaches it, or that holds
 a paragraph of prose, gives the container of its own largest sum, so text spread over several sections stays whole.
-Elements that name their purpose (menus, footers, adverts, forms, comments and the like) are removed first.
+Elements that name their purpose (menus, footers, adverts, forms, comments and the like) are removed first, unless
+most of the page's text outside links stands in them and no article element beside them holds the main text.
 """
 
 from __future__ import annotations
@@ -28,14 +29,19 @@ MARKUP = re.compile(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold main text.
-ASIDE = frozenset("nav header footer aside form button select menu dialog iframe object figure head".split())
-#: Words in class, id or role that mark a part as no main text.
-PURPOSE = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?"
-    r"|footer|header|side-?bar|comments?|disqus|respond|cookies?|consent|notice|newsletter|subscribe|share|social|related|popup"
-    r"|modal|login|search|complementary|contentinfo)(?![a-z])",
-    re.I,
+ASIDE = frozenset("nav header footer aside form button select menu dialog iframe object head".split())
+#: The values of class, id and role.
+NAMED = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)|'([^']*)|([^\s\"'>]+))", re.I)
+_PURPOSE = (
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|footer|side-?bar|comments?|disqus|respond|cookies?|consent"
+    r"|notice|newsletter|subscribe|share|social|related|popup|modal|login|search|complementary|contentinfo)"
 )
+_PLACE = (
+    r"(?:site|page|main|post|article|entry|top|bottom|left|right|primary|secondary|global|block|box|bar|area|container|wrapper|wrap|section"
+    r"|lists?|items?|links?|buttons?|icons?|form|widget|slot|unit|posts|articles|signup|\d\w*)"
+)
+#: A whole name that marks a part as no main text: "cookie-notice", "footer-links", but not "has-sidebar" or "comments-open".
+PURPOSE = re.compile(rf"(?:{_PLACE}[-_]+)*{_PURPOSE}(?:[-_]+(?:{_PURPOSE}|{_PLACE}))*|(?:(?:site|page|main|top|global)[-_]+)?header", re.I)
 #: Elements that begin a line of their own. "br" only separates words.
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 "
@@ -55,7 +61,8 @@ DEEPEST = 200
 class Node:
     name: str
     parent: Node | None = None
-    removed: bool = False
+    aside: int = 0  # the number of the innermost part named as no main text that it stands in; 0 for none
+    linked: bool = False
     parts: list = field(default_factory=list)  # texts and nodes, in page order
     chars: int = 0
     tags: int = 0
@@ -68,14 +75,25 @@ class Node:
     centre: Node | None = None  # the element with the largest density sum from here down
 
 
+def names_aside(attributes: str) -> bool:
+    """Whether a class, id or role names a purpose other than main text."""
+    return any(PURPOSE.fullmatch(name) for found in NAMED.findall(attributes) for name in "".join(found).split())
+
+
 def parse(page: str) -> Node:
     """The page's elements below one root, without those that hold no main text."""
     root = Node("body")
     path, at = [root], 0
+    asides = [root]  # by number; the characters outside links that each holds, and the number of the one around it
+    plain, around = [0], [0]
+    articles = []
 
     def add_text(text: str) -> None:
-        if text and not path[-1].removed:
-            path[-1].parts.append(html.unescape(text))
+        if text:
+            text = html.unescape(text)
+            path[-1].parts.append(text)
+            if not path[-1].linked:
+                plain[path[-1].aside] += len(text.strip())
 
     for tag in MARKUP.finditer(page):
         add_text(page[at : tag.start()])
@@ -105,17 +123,28 @@ def parse(page: str) -> Node:
                     break
                 if path[k].name in HOLDERS or path[k].name in ASIDE:
                     break
-        # A removed element stays on the path, so that it ends where any other would, also without an end tag.
-        within = path[-1].removed
-        aside = name in ASIDE or bool(tag["attributes"] and name not in ("body", "html") and PURPOSE.search(tag["attributes"]))
-        node = Node(name, path[-1], removed=within or aside)
-        if not node.removed:
-            path[-1].parts.append(node)
-        elif not within and name in BLOCKS:
-            path[-1].parts.append(Node("hr", path[-1]))
+        within = path[-1].aside
+        aside = name in ASIDE or bool(tag["attributes"]) and name not in ("body", "html") and names_aside(tag["attributes"])
+        node = Node(name, path[-1], aside=len(asides) if aside else within, linked=path[-1].linked or name == "a")
+        path[-1].parts.append(node)
+        if aside:
+            asides.append(node)
+            plain.append(0)
+            around.append(within)
+        if name in ("article", "main"):
+            articles.append(node)
         if name not in VOID and (len(path) < DEEPEST or aside and not within):
             path.append(node)
     add_text(page[at:])
+    marked = {node.aside for node in articles if node.parts}
+    beside = 0 in marked
+    for k in range(len(asides) - 1, 0, -1):
+        plain[around[k]] += plain[k]
+        if k in marked:
+            marked.add(around[k])
+    for k, node in enumerate(asides):
+        if k and (2 * plain[k] <= plain[0] or beside and k not in marked):
+            node.name, node.parts = "hr" if node.name in BLOCKS else "wbr", []
     return root
 
 

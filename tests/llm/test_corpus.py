@@ -153,6 +153,16 @@ def test_removed_elements_end_without_an_end_tag():
         assert html_text.main_text(page) == f"{first}\n{second}", page
 
 
+def test_only_elements_named_by_their_purpose_are_removed():
+    first, second = _text(97, 12), _text(98, 12)
+    figure = "<figure><pre>x = 1</pre><figcaption>A caption</figcaption></figure>"
+    for tag in ('div class="content has-sidebar"', 'article class="post comments-open"', 'div class="sidebar"', "form id=login"):
+        page = f'<{tag}><p>{first}</p>{figure}<p class="no-share">{second}</p><div class="share-buttons">Send</div></{tag.split()[0]}>'
+        assert html_text.main_text(page).split("\n") == [first, "x = 1", "A caption", second], tag
+    assert html_text.main_text(f'<div class="x site-footer">Imprint</div><p>{first}</p><p id=\'comments\'>Nice</p>') == first
+    assert html_text.main_text(f"<article><p>Short.</p></article><footer>{first}</footer>") == "Short."
+
+
 def test_pattern_spans_equal_plain_searches():
     draw = random.Random(5)
     parts = ["a", ".", "@", "1", "23", "255", "256", "+", "-", " ", "(", ")", "_", "4111111111111111", "b.c", "é", "\n"]

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellcohort.llm.batches import add_columns
@@ -32,6 +32,11 @@ BUCKETS = 4096
 LETTERS = np.array([b if 97 <= b <= 122 or b > 127 else 32 for b in range(256)], np.uint32)
 
 
+def has_letter(text_col: str = "text") -> Column:
+    """Whether a text has a character that ``LETTER`` finds; false for a null text."""
+    return F.coalesce(F.col(text_col).rlike(r"[\p{L}\p{Nl}\p{No}]"), F.lit(False))
+
+
 def family(language: str) -> str:
     return next((f for f, members in FAMILIES.items() if language in members), language)
 

@@ -17,7 +17,10 @@ from cellcohort.sources.tables import read_table
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a language: null texts and texts without a letter."""
-    return language.identify(docs, language_model(docs)).where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
+    model = language_model(docs)
+    if not model.families.classes:  # without labels every text would count as unknown
+        return docs.where(language.has_letter())
+    return language.identify(docs, model).where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

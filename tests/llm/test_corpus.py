@@ -12,6 +12,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cellcohort.llm import (
     benchmark_leaks,
     exact_dedup,
@@ -209,6 +210,13 @@ def test_classifiers_learn_from_small_samples_and_bear_empty_ones(spark, docs, n
     assert quality.fit(nothing.select(F.col("size").alias("label"), "text")).cut == 1.0
 
 
+def test_language_stage_keeps_texts_of_an_unlabelled_corpus(spark):
+    rows = [(1, "plain words", None), (2, "Привет", None), (3, "12 + 3_4", None), (4, "", None), (5, None, None), (6, "中文", None)]
+    unlabelled = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
+    assert kept.columns == unlabelled.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2, 6]
+
+
 def test_empty_tables_give_empty_results(nothing):
     for found in (exact_dedup.find_duplicates(nothing), repeated_text.remove_repeats(nothing), similar_texts.link_similar(nothing)):
         assert found.count() == 0

@@ -5,27 +5,33 @@ them. Every passage of every document is a query. Each item's weights are divide
 score, so a passage's score says which share of the item it holds, and one threshold fits all items.
 Block-max WAND skips the items and blocks that cannot reach it. What is retrieved is then verified: the
 question by its five-word sequences, the answer by its words in order.
+
+Words are runs of letters and digits; in scripts written without spaces, every character is a word.
 """
 
 from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from bisect import bisect_left
 from collections import Counter
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cellcohort.llm.batches import add_columns
-from cellcohort.llm.hashing import Stretches
-
-WORD = re.compile("[0-9a-z_\x80-\U0010ffff]+")
-#: The same, by UTF-8 byte.
-IN_WORD = np.array([b > 127 or chr(b).isalnum() or b == 95 for b in range(256)])
+from cellcohort.llm.hashing import Stretches, mix
+
+#: Blocks of scripts without spaces between words: Thai, Lao, Myanmar, Khmer, Tai, Javanese, kana, and Han characters.
+UNSPACED = [
+    (0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19DF), (0x1A20, 0x1AAF), (0x3005, 0x3007), (0x3040, 0x312F),
+    (0x31A0, 0x31BF), (0x31F0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xA980, 0xA9FF), (0xAA60, 0xAADF), (0xF900, 0xFAFF),
+    (0xFF66, 0xFF9F), (0x1B000, 0x1B16F), (0x20000, 0x3FFFF),
+]
 #: A sentence that ends before the item's last sentence, or the line before its last line.
 LAST_SENTENCE = re.compile(r"(?s)^(.*\w.*?(?:[.?!:]\s+|\n))(\s*\S.*)$")
 K1, B = 1.2, 0.75
@@ -33,8 +39,34 @@ SHINGLE = 5
 TEXTS_AT_ONCE = 50
 
 
+@cache
+def _characters() -> tuple[np.ndarray, np.ndarray]:
+    """By code point: 0 between words, 1 in a word, 2 for a word of its own; and a hash."""
+    kinds = np.zeros(0x110000, np.uint8)
+    for code in range(0x110000):
+        c = chr(code)
+        # Accents and vowel signs belong to their letters; variation selectors follow symbols as well.
+        if c.isalnum() or c == "_" or unicodedata.category(c) in ("Mn", "Mc") and not (0xFE00 <= code <= 0xFE0F or code >= 0xE0100):
+            kinds[code] = 1
+    for first, last in UNSPACED:
+        kinds[first : last + 1] *= 2
+    return kinds, mix(np.arange(1, 0x110001, dtype=np.uint64))
+
+
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
+def _spans(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and end of each word."""
+    kinds = np.concatenate([[0], _characters()[0][codes], [0]])
+    edge = (kinds[1:] != kinds[:-1]) | (kinds[1:] == 2)
+    return np.flatnonzero(edge[:-1] & (kinds[1:-1] > 0)), np.flatnonzero(edge[1:] & (kinds[1:-1] > 0)) + 1
+
+
 def words(text: str | None) -> list[str]:
-    return WORD.findall((text or "").lower())
+    text = (text or "").lower()
+    return [text[a:b] for a, b in zip(*(x.tolist() for x in _spans(_codes(text))))]
 
 
 def question_and_answer(text: str) -> tuple[str, str]:
@@ -81,7 +113,7 @@ class ItemIndex:
             np.maximum.at(self.block_most[n], np.array(places) // self.block, weights)
         self.most = self.block_most.max(axis=1).tolist()
 
-        known = np.array([Stretches(np.frombuffer(w.encode(), np.uint8)).of_length(len(w.encode()))[0] for w in idf], np.uint64)
+        known = np.array([Stretches(_characters()[1][_codes(w)]).of_length(len(w))[0] for w in idf], np.uint64)
         #: Words by hash, with one entry above all others.
         self.hashed = np.append(np.argsort(known), -1)
         self.word_hashes = np.append(np.sort(known), np.uint64(2**64 - 1))
@@ -128,15 +160,13 @@ class ItemIndex:
     def leaks(self, texts: list[str | None]) -> list[list[int]]:
         """For each whole text the ids of the items that it holds, in ascending order."""
         hits: list[set[int]] = [set() for _ in texts]
-        lowered = [(t or "").lower().encode() for t in texts]
-        data = np.frombuffer(b"\n".join(lowered), np.uint8)
-        inside = IN_WORD[data]
-        edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-        edges = np.concatenate([[0] * bool(len(inside) and inside[0]), edges, [len(data)] * bool(len(inside) and inside[-1])])
-        starts, ends = edges[::2].astype(np.int64), edges[1::2].astype(np.int64)
+        lowered = [(t or "").lower() for t in texts]
+        joined = "\n".join(lowered)
+        data = _codes(joined)
+        starts, ends = _spans(data)
         if not len(starts) or not self.texts:
             return [[] for _ in texts]
-        hashes = Stretches(data).between(starts, ends)
+        hashes = Stretches(_characters()[1][data]).between(starts, ends)
         place = np.searchsorted(self.word_hashes, hashes)
         at = np.flatnonzero(self.word_hashes[place] == hashes)
         numbers = self.hashed[place[at]]
@@ -162,7 +192,7 @@ class ItemIndex:
             if candidates:
                 start = first_word[text] + max(0, passage - first_step[text] - 1) * self.step
                 end = min(first_word[text + 1], first_word[text] + (passage - first_step[text] + 1) * self.step)
-                found = WORD.findall(data[starts[start] : ends[end - 1]].tobytes().decode())
+                found = [joined[a:b] for a, b in zip(starts[start:end].tolist(), ends[start:end].tolist())]
                 sequences = _shingles(found) | {tuple(found[i : i + n]) for n in range(1, SHINGLE) for i in range(len(found))}
                 hits[text].update(i for i in candidates if self._verified(i, sequences))
         return [sorted({self.texts[i][0] for i in found}) for found in hits]

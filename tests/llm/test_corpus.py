@@ -117,6 +117,20 @@ def test_benchmark_items_are_found_in_any_passage(spark, docs, nothing):
     assert benchmark_leaks.build_index(nothing.select(F.col("doc_id").alias("item_id"), "text")).leaks(["a b"]) == [[]]
 
 
+def test_benchmark_items_are_found_in_any_script_and_beside_any_punctuation():
+    # Made-up items.
+    items = [
+        (1, "水は何度で沸騰しますか。海面では百度です。", ""),
+        (2, "เมืองหลวงของประเทศไทยคือกรุงเทพมหานคร", ""),
+        (3, "Which river flows through the old town of Heidelberg?", "the Neckar"),
+        (4, "भारत की राजधानी कौन सा शहर है और क्यों?", "नई दिल्ली"),
+    ]
+    index = benchmark_leaks.ItemIndex(items)
+    texts = [f"前の文章{items[0][1]}後の文章", f"ก่อน{items[1][1]}หลัง", "水は百度です。", "“Neckar”"]
+    texts += [f"«{items[k][1]} {items[k][2]}{end} And more." for k in (2, 3) for end in ("”", "»", "…", "’")]
+    assert index.leaks(texts) == [[1], [2], [], [], *[[3]] * 4, *[[4]] * 4]
+
+
 def test_main_text_leaves_out_what_surrounds_it():
     page = """<html><head><title>T</title><script>if (a > b) "</p>"</script></head><body><header>Site</header>
     <nav><ul><li><a href="/">Home</a></ul></nav><div class="cookie-notice">We use cookies</div><aside>More</aside>

@@ -18,8 +18,10 @@ from cellcohort.llm import (
     samples,
     sentencepiece_table,
     similar_texts,
+    token_files,
     toxicity,
 )
+from cellcohort.session import work_dir
 from cellcohort.sources.tables import read_table
 
 
@@ -133,3 +135,12 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(listed("pattern_spans").cast("binary"), 256).alias("base_sha256"),
         listed(F.concat(*[F.array_sort(of_kind("spans", k)) for k in personal_data.KINDS])).alias("spans"),
     )
+
+
+def document_tokens(spark: SparkSession, tables_dir: str, end_id: int = 2) -> DataFrame:
+    """Write every document's token ids to compressed files and read them back: place, number and checksum of the ids."""
+    docs = read_table(spark, tables_dir, "documents")
+    files = token_files.write_documents(docs, tokenizer_file("byte_bpe_50k.json"), work_dir(spark, "tokens"), end_id)
+    return token_files.read_documents(files).select(
+        "doc_id", "start", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32")
+    )

@@ -18,6 +18,7 @@ from cellcohort.llm import (
     samples,
     sentencepiece_table,
     similar_texts,
+    token_alignment,
     token_files,
     toxicity,
 )
@@ -144,3 +145,15 @@ def document_tokens(spark: SparkSession, tables_dir: str, end_id: int = 2) -> Da
     return token_files.read_documents(files).select(
         "doc_id", "start", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32")
     )
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Align two tokenizers on every document: tokens, groups, links and how common the links are in the corpus."""
+    docs = read_table(spark, tables_dir, "documents")
+    aligned = token_alignment.align(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file(), keep=["doc_id"])
+    folder = work_dir(spark, "aligned-tokens")
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("").alias("groups_sha256")
+    aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "links", "chunk").write.parquet(folder)
+    return token_alignment.rate_links(spark.read.parquet(folder)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )

@@ -63,7 +63,7 @@ class WordTable(dict):
 
     def _learn(self, found: set[str]) -> None:
         """Add the words that the table lacks, all encoded in one call."""
-        new = [w for w in found.difference(self) if w and len(w) <= LONGEST_KEPT and w.strip() == w]
+        new = [w for w in found if w and w not in self and len(w) <= LONGEST_KEPT and w.strip() == w]
         if not new:
             return
         ids = np.array(self.encode_words(" " + " ".join(new)), np.int32)

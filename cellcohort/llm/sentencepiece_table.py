@@ -42,8 +42,9 @@ def words(text: str) -> list[str]:
 class WordTable(dict):
     """Marked word (without its first marker) -> its ids, as the bytes of 32-bit integers."""
 
-    def __init__(self, model_file: str) -> None:
+    def __init__(self, model_file: str, most_words: int = TABLE_WORDS) -> None:
         super().__init__()
+        self.most_words = most_words
         self.model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         pieces = [self.model.id_to_piece(i) for i in range(self.model.vocab_size())]
         if any(re.search(f"[^{MARK}]{MARK}", p) for p in pieces) or self.model.decode(self.model.encode("a  ﬁ ")) != "a  ﬁ ":
@@ -56,8 +57,8 @@ class WordTable(dict):
 
     def learn(self, found: set[str]) -> None:
         """Segment the words that the table lacks, in one call."""
-        new = [w for w in found.difference(self) if w and len(w) <= LONGEST_KEPT]
-        if len(self) + len(new) > TABLE_WORDS:
+        new = [w for w in found if w and w not in self and len(w) <= LONGEST_KEPT]
+        if len(self) + len(new) > self.most_words:
             self.clear()
             new = [w for w in found if w and len(w) <= LONGEST_KEPT]
         for word, ids in zip(new, self.model.encode(new, num_threads=1)):
@@ -71,9 +72,9 @@ class WordTable(dict):
 
 
 @cache
-def word_table(model_file: str) -> WordTable:
+def word_table(model_file: str, most_words: int = TABLE_WORDS) -> WordTable:
     """One table per Python worker, shared by the tasks that it runs."""
-    return WordTable(model_file)
+    return WordTable(model_file, most_words)
 
 
 def encode(docs: DataFrame, model_file: str, text_col: str = "text", ids_col: str = "ids",

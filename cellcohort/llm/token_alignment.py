@@ -26,6 +26,9 @@ from cellcohort.session import work_dir
 
 #: Links after which a new chunk of documents begins (8 bytes each).
 CHUNK_LINKS = 2_000_000
+TEXTS_AT_ONCE = 200
+#: SentencePiece words a worker keeps.
+TABLE_WORDS = 300_000
 #: What may follow an id in the text form of groups: another of its side, the other side, the next group, nothing.
 AFTER = (",", "|", ";", "")
 
@@ -47,8 +50,9 @@ def common_ends(a: np.ndarray, b: np.ndarray, first: np.ndarray, second: np.ndar
         cut, above = at > low, np.ones(len(at), bool)
         above[none] = False  # nothing more to find there
         cuts.append((at[cut], at_b[cut]))
+        halves = np.column_stack([cut, cut & above]).ravel()  # both halves side by side keep the order
         low, high, low_b, high_b = (
-            np.concatenate([x[cut], y[cut & above]]) for x, y in ((low, at), (at, high), (low_b, at_b), (at_b, high_b))
+            np.column_stack(x).ravel()[halves] for x in ((low, at), (at, high), (low_b, at_b), (at_b, high_b))
         )
     return np.sort(np.concatenate([c[0] for c in cuts])), np.sort(np.concatenate([c[1] for c in cuts]))
 
@@ -100,13 +104,17 @@ def align(docs: DataFrame, byte_file: str, piece_file: str, text_col: str = "tex
     """
 
     def make():
-        table_a, table_b = byte_bpe.word_table(byte_file, specials=False), sentencepiece_table.word_table(piece_file)
+        table_a, table_b = byte_bpe.word_table(byte_file, specials=False), sentencepiece_table.word_table(piece_file, TABLE_WORDS)
         tokens_a, tokens_b = pa.array(table_a.tokens, pa.binary()), _pieces(piece_file)
         lengths = [np.diff(np.frombuffer(t.buffers()[1], np.int32)) for t in (tokens_a, tokens_b)]
         numerals = _numerals(max(len(tokens_a), len(tokens_b)))
         part, chunk, held = TaskContext.get().partitionId() << 32, 0, 0
 
         def compute(values: pa.Array) -> list[pa.Array]:
+            parts = [aligned(values.slice(k, TEXTS_AT_ONCE)) for k in range(0, len(values), TEXTS_AT_ONCE)]
+            return [pa.concat_arrays(columns) for columns in zip(*parts)]
+
+        def aligned(values: pa.Array) -> list[pa.Array]:
             nonlocal chunk, held
             texts = [" " + t if t else "" for t in values.to_pylist()]
             a = [np.frombuffer(x, np.int32) for x in table_a.encode(texts)]
@@ -130,9 +138,11 @@ def align(docs: DataFrame, byte_file: str, piece_file: str, text_col: str = "tex
             groups = pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets), text.buffers()[2] or pa.py_buffer(b""))
 
             # Between two neighbouring ends of either side lies one link.
-            ends = np.sort(np.concatenate([ends_a[1:], ends_b[1:]]), kind="stable")
-            ends = ends[np.flatnonzero(np.diff(ends, prepend=0))]
-            links = ids_a[np.searchsorted(ends_a, ends) - 1].astype(np.int64) << 32 | ids_b[np.searchsorted(ends_b, ends) - 1]
+            ends = np.sort(np.concatenate([2 * ends_a[1:], 2 * ends_b[1:] + 1]), kind="stable")
+            of_b = ends & 1
+            new = np.flatnonzero(np.diff(ends >> 1, prepend=0))
+            before_b = np.cumsum(of_b)[new] - of_b[new]
+            links = ids_a[new - before_b].astype(np.int64) << 32 | ids_b[before_b]
             n_groups = np.diff(np.searchsorted(cut_a, last_a))
             n_links = n_a + n_b - n_groups
             chunks = part + chunk + (held + np.cumsum(n_links)) // chunk_links

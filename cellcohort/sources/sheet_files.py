@@ -3,7 +3,7 @@
 Each file is one row, so splitting it into lines, reading its header and
 binding columns by header name are per-row expressions: no shuffle, and a
 file's lines never leave the task that read it. Commas and line ends count only
-outside double quotes; quoted fields lose their quotes and doubled quotes inside.
+outside quoted fields, which start with a double quote; other quotes are text.
 """
 
 from __future__ import annotations
@@ -40,11 +40,16 @@ SHEET_MISSING_TOKENS: tuple[str, ...] = (
 _FIELD_END, _LINE_END = "\ufdd0", "\ufdd1"
 
 
+# A field with the comma or line end behind it. A quote opens a quoted field only at its start; without a closing one,
+# the field holds the rest of the file. Elsewhere quotes are text.
+_FIELD = r'"[^"]*+(?:""[^"]*+)*+(?:"[^,\n]*+[,\n]|\z)|[^,\n]*+[,\n]'
+_QUOTED = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"?+(.*)$'
+
+
 def _unquote(field: Column) -> Column:
-    """A field without its surrounding double quotes, doubled quotes inside made single."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(quoted, inner).otherwise(field)
+    """A field without the double quotes around it, doubled quotes inside made single; text behind them stays."""
+    inner = F.replace(F.regexp_extract(field, _QUOTED, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), F.concat(inner, F.regexp_extract(field, _QUOTED, 2))).otherwise(field)
 
 
 def _fields(line: Column) -> Column:
@@ -53,17 +58,23 @@ def _fields(line: Column) -> Column:
 
 
 def _lines(content: Column) -> Column:
-    """Non-blank lines of a file with marked field ends, byte-order mark removed, LF or CRLF line ends.
-
-    Between double quotes, every second stretch of the text is quoted; only the others hold separators.
-    """
-
-    def marked(stretch: Column, n: Column) -> Column:
-        ends = F.translate(F.replace(stretch, F.lit("\r\n"), F.lit("\n")), ",\n", _FIELD_END + _LINE_END)
-        return F.when(n % 2 == 0, ends).otherwise(stretch)
-
-    text = F.regexp_replace(content, "^\ufeff", "")
-    return F.filter(F.split(F.array_join(F.transform(F.split(text, '"', -1), marked), '"'), _LINE_END, -1), lambda x: x != F.lit(""))
+    """Non-blank lines of a file with marked field ends, byte-order mark removed, LF or CRLF line ends."""
+
+    def marked(field: Column) -> Column:
+        def but_last(n: int) -> Column:
+            return F.substring(field, F.lit(1), F.length(field) - n)
+
+        inside = field.startswith('"') & ~field.rlike(r'(?s)^"[^"]*+(?:""[^"]*+)*+"')  # never closed
+        return (
+            F.when(inside, but_last(1))
+            .when(field.endswith(","), F.concat(but_last(1), F.lit(_FIELD_END)))
+            .when(field.endswith("\r\n"), F.concat(but_last(2), F.lit(_LINE_END)))
+            .otherwise(F.concat(but_last(1), F.lit(_LINE_END)))
+        )
+
+    text = F.concat(F.regexp_replace(content, "^\ufeff", ""), F.lit("\n"))
+    fields = F.regexp_extract_all(text, F.lit(_FIELD), F.lit(0))
+    return F.filter(F.split(F.array_join(F.transform(fields, marked), ""), _LINE_END, -1), lambda x: x != F.lit(""))
 
 
 def spread_files(files: DataFrame, parallelism: int | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ import datetime
 import glob
 import io
 import os
+import random
 from collections import Counter
 
 import pytest
@@ -120,6 +121,22 @@ def test_quoted_line_breaks_and_odd_fields_leave_other_rows_intact(spark):
     assert [r["age"] for r in rows if r["file_id"] == 4] == [None]
 
 
+def test_quotes_anywhere_read_as_the_csv_module_reads_them(spark):
+    # Made-up files: quotes at the start, inside and behind fields, doubled, never closed, and very many in one field.
+    draw = random.Random(8)
+    parts = ['"', '"', '""', ",", ",", "\n", "\r\n", "a", "5", " ", "é"]
+    contents = ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(3000)]
+    contents += ['5" tube,b\nc,d\ne,f', "x," + '"' * 100_000 + "\ny,z\n", 'x,"' + '""' * 100_000 + '"\ny,z', "x,a" + '"' * 99_999 + "\ny,z\n"]
+    rows = [(k, "f", None, "project,subject\n" + c) for k, c in enumerate(contents)]
+    found: dict[int, list] = {}
+    for r in parse_files(spark.createDataFrame(rows, FILES_DDL), ["project", "subject"]).orderBy("file_id", "row_no").collect():
+        found.setdefault(r.file_id, []).append((r.project, r.subject))
+    csv.field_size_limit(10**7)
+    for k, c in enumerate(contents):
+        want = [[*f, ""][:2] for f in csv.reader(io.StringIO(c, newline="")) if f]
+        assert found.get(k, []) == [tuple(_value(x, "string") for x in f) for f in want], repr(c[:200])
+
+
 def test_streamed_files_give_the_batch_rows_and_resume(spark, data_root, scratch):
     tables_dir = f"{data_root}/sf0.01"
     source = streams.table_source(tables_dir, "sheet_files")

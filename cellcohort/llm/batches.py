@@ -28,20 +28,23 @@ def add_columns(
     added = T.StructType.fromDDL(schema)
     names = {f.name.lower() for f in added}
     kept = [c for c in (keep if keep is not None else df.columns) if c.lower() not in names]
-    inner = "__text"
-    while inner in kept:
+    inner = source if source in kept else "__text"  # a kept source travels once
+    while inner != source and inner in kept:
         inner += "_"
+    sent = kept if inner == source else [*kept, source]
+    place = sent.index(source)
     out = T.StructType([df.schema[c] for c in kept] + list(added))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
         for batch in (b.slice(k, ROWS_AT_ONCE) for b in batches for k in range(0, b.num_rows, ROWS_AT_ONCE)):
-            columns = compute(batch.column(len(kept)))
+            columns = compute(batch.column(place))
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *columns], names=[*kept, *added.names])
         batch = columns = None
         pa.default_memory_pool().release_unused()  # the worker outlives the task
 
-    return df.select(*[df[_quoted(c)] for c in kept], df[_quoted(source)].alias(inner)).mapInArrow(run, out)
+    columns = [df[_quoted(c)] for c in kept]
+    return df.select(*columns, *([] if inner == source else [df[_quoted(source)].alias(inner)])).mapInArrow(run, out)
 
 
 def _quoted(name: str) -> str:

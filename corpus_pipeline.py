@@ -6,7 +6,9 @@ executor costs one stage at most. Each takes (spark, docs, tables_dir); all but
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellcohort.llm import benchmark_leaks, exact_dedup, language, sentencepiece_table, similar_texts
@@ -15,12 +17,29 @@ from cellcohort.session import work_dir
 from cellcohort.sources.tables import read_table
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a language: null texts and texts without a letter."""
+def _kept(docs: DataFrame, step: Callable[[DataFrame], DataFrame], added: tuple[str, ...], condition: Column) -> DataFrame:
+    """The rows of ``docs`` for which ``condition`` holds on what ``step`` has ``added``; own columns of these names stay."""
+    own = {c: f"__own_{n}" for n, c in enumerate(docs.columns) if c.lower() in added}
+    found = step(docs.withColumnsRenamed(own)).where(condition)
+    return found.select([F.col(own.get(c, c)).alias(c) for c in docs.columns])
+
+
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, tables_dir: str, wanted: Collection[str] | None = None
+) -> DataFrame:
+    """Drop documents whose predicted language is unknown or, if ``wanted`` is given, not one of these.
+
+    Null texts and texts without a letter have no language. A corpus without labels in ``lang`` teaches none, so there only
+    those texts are dropped.
+    """
     model = language_model(docs)
-    if not model.families.classes:  # without labels every text would count as unknown
+    if not model.families.classes:
         return docs.where(language.has_letter())
-    return language.identify(docs, model).where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
+    found = F.col("lang_pred")
+    return _kept(
+        docs, lambda d: language.identify(d, model), ("lang_pred", "score"),
+        found != language.UNKNOWN if wanted is None else found.isin(*wanted),
+    )
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,16 +56,26 @@ def drop_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold an item of the table ``benchmark``."""
     index = benchmark_leaks.build_index(read_table(spark, tables_dir, "benchmark"))
-    return benchmark_leaks.find_leaks(docs, index).where(F.size("leaked_items") == 0).select(docs.columns)
+    return _kept(docs, lambda d: benchmark_leaks.find_leaks(d, index), ("leaked_items",), F.size("leaked_items") == 0)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Add the ``ids`` of each text, their number and whether they decode to the same text."""
-    model = tokenizer_file()
-    encoded = sentencepiece_table.decode(sentencepiece_table.encode(docs, model), model)
-    return encoded.withColumns(
-        {"n_tokens": F.size("ids").cast("long"), "round_trip": F.col("decoded") == F.coalesce("text", F.lit(""))}
-    ).drop("decoded")
+    """Add ``ids``, the pieces of each text, ``n_tokens`` and ``round_trip``, whether they decode to the same text.
+
+    Null texts count as empty. A name that ``docs`` has already gets an underscore in the new column.
+    """
+    model, taken = tokenizer_file(), {c.lower() for c in docs.columns}
+
+    def free(name: str) -> str:
+        while name in taken:
+            name += "_"
+        return name
+
+    ids, decoded = free("ids"), free("decoded")
+    encoded = sentencepiece_table.encode(docs, model, ids_col=ids)
+    back = sentencepiece_table.decode(encoded, model, ids_col=ids, text_col=decoded)
+    same = F.col(decoded) == F.coalesce("text", F.lit(""))
+    return back.withColumns({free("n_tokens"): F.size(ids).cast("long"), free("round_trip"): same}).drop(decoded)
 
 
 STAGES = [

@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame
 
 from cellcohort.llm.batches import add_columns
 
-#: A comment, declaration, element with raw content, or tag. Quoted attribute values may hold ">".
+#: A comment, declaration, element with raw content, or tag. Attribute values in quotes may hold ">"; elsewhere quotes are text.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|svg|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)",
+    r"|<(?P<raw>script|style|noscript|template|textarea|svg|title)\b(?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attributes>(?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)(?:>|\Z)",
     re.S | re.I,
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -53,6 +53,8 @@ HOLDERS = frozenset("ul ol dl table div article section main body".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: A block with so many characters outside links is prose. Short paragraphs beside long ones can miss the threshold.
 PARAGRAPH = 100
+#: Where a part of a page stands: outside all chosen elements, in one, or in one that is an article.
+OUTSIDE, PART, ARTICLE = range(3)
 #: Deeper elements are read as if they stood at this depth.
 DEEPEST = 200
 
@@ -196,9 +198,21 @@ def container(top: Node) -> Node:
     return next((n for n in path if n.name in ("article", "main")), None) or next((n for n in path if n.name in HOLDERS), top)
 
 
+def is_paragraph(part: Node) -> bool:
+    """Whether ``part`` is a paragraph without links, or holds nothing but one."""
+    while part.name == "div" and len(inner := [p for p in part.parts if not isinstance(p, str) or p.strip()]) == 1:
+        if isinstance(inner[0], str):
+            return False
+        part = inner[0]
+    return part.name == "p" and not part.link_chars
+
+
 def branches(node: Node, least: float) -> list:
-    """The parts of ``node``, in page order, that hold main text although ``node`` is not main text as a whole."""
-    found, follows = [], False
+    """The parts of ``node``, in page order, that hold main text although ``node`` is not main text as a whole.
+
+    Paragraphs without links, however short, belong to the main text that they stand beside.
+    """
+    found, follows, beside = [], False, []
     for part in reversed(node.parts):
         if isinstance(part, str) or part.name not in BLOCKS and not part.longest > part.own:
             if node.own >= PARAGRAPH:
@@ -210,13 +224,19 @@ def branches(node: Node, least: float) -> list:
                 follows = part.density >= least or prose or part.centre is node.centre
             if follows:
                 found.append(part)
+            elif is_paragraph(part):
+                beside.append(part)
+    if beside and found:
+        chosen = {id(p) for p in (*found, *beside)}
+        return [p for p in node.parts if id(p) in chosen]
     return found[::-1]
 
 
 def main_text(page: str | None) -> str:
     """The page's main text, one line per block; '' for a null or empty page or one without main text.
 
-    Within a chosen element, a block whose text is mostly links is left out if its density is below the threshold.
+    An article is taken whole. Within other chosen elements, a block with several links and little else is left out if its
+    density is below the threshold.
     """
     if not page:
         return ""
@@ -227,7 +247,7 @@ def main_text(page: str | None) -> str:
     least = min(n.density for n in path_up(root.centre, root))
     lines: list[list[str]] = [[]]
     chosen: set[int] = set()
-    stack: list = [(root, False)]  # each part, and whether it stands in a chosen element
+    stack: list = [(root, OUTSIDE)]  # each part, and whether it stands in a chosen element
     while stack:
         part, inside = stack.pop()
         if part is None:
@@ -236,10 +256,12 @@ def main_text(page: str | None) -> str:
             lines[-1].append(part)
         elif part.name == "br":
             lines[-1].append(" ")
-        elif not (inside and part.name in BLOCKS and part.density < least and 2 * part.link_chars > part.chars):
+        elif not (inside == PART and part.name in BLOCKS and part.density < least and 2 * part.link_chars > part.chars and part.link_tags > 1):
             if not inside:
                 chosen.add(id(container(part)))
-                inside = id(part) in chosen
+                inside = PART if id(part) in chosen else OUTSIDE
+            if inside and part.name in ("article", "main"):
+                inside = ARTICLE
             if part.name in BLOCKS:
                 lines.append([])
                 stack.append((None, inside))

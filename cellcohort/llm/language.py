@@ -26,6 +26,7 @@ FAMILIES = {
     "slavic": ("be", "bg", "cs", "hr", "mk", "pl", "ru", "sk", "sl", "sr", "uk"),
 }
 UNKNOWN = "und"
+#: A letter, or a word character that may be one: numerals such as "²" count as word characters as well.
 LETTER = re.compile(r"[^\W\d_]")
 BUCKETS = 4096
 #: Lower-case letters and bytes beyond ASCII stand for themselves, all else for a space.
@@ -33,8 +34,8 @@ LETTERS = np.array([b if 97 <= b <= 122 or b > 127 else 32 for b in range(256)],
 
 
 def has_letter(text_col: str = "text") -> Column:
-    """Whether a text has a character that ``LETTER`` finds; false for a null text."""
-    return F.coalesce(F.col(text_col).rlike(r"[\p{L}\p{Nl}\p{No}]"), F.lit(False))
+    """Whether a text has a letter; false for a null text."""
+    return F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
 
 
 def family(language: str) -> str:
@@ -89,7 +90,7 @@ class LanguageModel:
     members: dict[str, PairwiseMachines]
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not text or not LETTER.search(text) or not self.families.classes:
+        if not text or not any(m[0].isalpha() for m in LETTER.finditer(text)) or not self.families.classes:
             return UNKNOWN, 0.0
         row = shares(text) * SCALE
         group, sure = self.families.decide(row)

@@ -154,6 +154,17 @@ def test_main_text_spread_over_siblings_is_whole():
         assert html_text.main_text(page).split("\n") == ["Title", *first, *second, *third]
 
 
+def test_main_text_keeps_links_sources_and_short_paragraphs():
+    first, second = _text(91, 30), _text(92, 30)
+    inside = f"""<img alt='Bob's house'><h2><a href="/a">A linked heading</a></h2><p>{first}</p><p><a href='/b'>A linked sentence.</a></p>
+    <p title="a > b">{second}</p><h3>Sources</h3><ul><li><a href="/1">One</a></li><li><a href="/2">Two</a></li></ul>"""
+    lines = ["A linked heading", first, "A linked sentence.", second, "Sources", "One", "Two"]
+    assert html_text.main_text(f"<body><nav><a href=/>Home</a></nav><article>{inside}</article></body>").split("\n") == lines
+    spread = f"<div><p>{first}</p></div><div><p>It was late.</p></div><div><p>{second}</p></div>"
+    menu = "<div>" + "".join(f'<a href="/{k}">Page {k}</a> ' for k in range(30)) + "</div>"
+    assert html_text.main_text(f"<body>{menu}{spread}{menu}</body>").split("\n") == [first, "It was late.", second]
+
+
 def test_removed_elements_end_without_an_end_tag():
     first, second = _text(95, 12), _text(96, 12)
     for page in (
@@ -212,7 +223,7 @@ def test_classifiers_learn_from_small_samples_and_bear_empty_ones(spark, docs, n
             "fr": "la maison est dans une rue avec les enfants du roi"}
     rows = [(lang, " ".join(random.Random(k).sample(t.split(), 8))) for lang, t in said.items() for k in range(15)]
     model = language.fit(spark.createDataFrame(rows, "label string, text string"))
-    assert [model.predict(t)[0] for t in [*said.values(), None, "", "12 !"]] == ["en", "de", "fr", "und", "und", "und"]
+    assert [model.predict(t)[0] for t in [*said.values(), None, "", "12 !", "12 ² ½"]] == ["en", "de", "fr", *["und"] * 4]
     assert language.fit(nothing.select(F.col("score").alias("label"), "text")).predict("word") == ("und", 0.0)
 
     rows = [(1, _text(k, 60).replace(" ", ", ", 3)) for k in range(20)] + [(0, f"{WORDS[k % 9]}$$$ " * 40) for k in range(20)]

@@ -80,24 +80,28 @@ def arm_moments(
 
 
 def t_test_from_moments(
-    wide: DataFrame, by: Sequence[str] = (), populations: Sequence[str] = POPULATIONS
+    wide: DataFrame, by: Sequence[str] = (), populations: Sequence[str] = POPULATIONS, skip_missing: bool = False
 ) -> DataFrame:
-    """Finish the t-test from ``arm_moments``: one row per group and population."""
-    cols = [*by, F.col("_rows_a"), F.col("_rows_b")]
+    """Finish the t-test from ``arm_moments``: one row per group and population.
+
+    With ``skip_missing``, NULL values are left out of their population's test instead of blanking it.
+    """
+    cols = [*by]
     for p in populations:
-        complete_a = F.col(f"{p}__nv_a") == F.col("_rows_a")
-        complete_b = F.col(f"{p}__nv_b") == F.col("_rows_b")
+        n_a, n_b = (F.col(f"{p}__nv_{arm}" if skip_missing else f"_rows_{arm}") for arm in "ab")
+        complete_a = F.col(f"{p}__nv_a") == n_a
+        complete_b = F.col(f"{p}__nv_b") == n_b
         mean_a = F.when(complete_a, F.col(f"{p}__mean_a"))
         mean_b = F.when(complete_b, F.col(f"{p}__mean_b"))
-        dof, t, pv = pooled_t_test("_rows_a", mean_a, f"{p}__var_a", "_rows_b", mean_b, f"{p}__var_b",
+        dof, t, pv = pooled_t_test(n_a, mean_a, f"{p}__var_a", n_b, mean_b, f"{p}__var_b",
                                    F.col(f"{p}__min_a") != F.col(f"{p}__min_b"))
         ok = complete_a & complete_b
         cols += [
             dof.alias(f"{p}__df"),
             F.when(ok, t).alias(f"{p}__t_statistic"),
             F.when(ok, pv).alias(f"{p}__p_value"),
-            F.col("_rows_a").alias(f"{p}__n_a"),
-            F.col("_rows_b").alias(f"{p}__n_b"),
+            n_a.alias(f"{p}__n_a"),
+            n_b.alias(f"{p}__n_b"),
         ]
     tested = wide.select(*cols)
     fields = {"n_a": "bigint", "n_b": "bigint", "df": "bigint", "t_statistic": "double", "p_value": "double"}

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellcohort.operators import normalize, profiling
-from cellcohort.schema import FOREIGN_KEYS, PRIMARY_KEYS
+from cellcohort.operators.harmonize import harmonize
+from cellcohort.operators.repair import repair_lines
+from cellcohort.schema import FOREIGN_KEYS, PRIMARY_KEYS, SUBJECT_ATTRIBUTES
 from cellcohort.session import work_dir
 from cellcohort.sources import catalog
 from cellcohort.sources.tables import read_table, sample_sheet, warehouse
@@ -24,6 +26,35 @@ def deduplicate_sheet(spark: SparkSession, tables_dir: str, out_path: str | None
     return spark.read.parquet(path)
 
 
+CODED_COLUMNS = ("condition", "sex", "treatment", "response", "sample_type")
+
+
+def harmonize_sheet(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write all sheet rows with one spelling per coded value, so that cohort filters miss no line; returns the written rows.
+
+    Values are variants of each other if they differ only in case and in white space at their ends.
+    """
+    path = out_path or work_dir(spark, "harmonized-sheet")
+    harmonize(sample_sheet(spark, tables_dir), CODED_COLUMNS).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def repair_sheets(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Mend incoming sheets so that a few bad lines no longer keep whole sheets from loading.
+
+    Writes the lines to load to ``lines`` in ``out_dir``, as sheet rows, and the others to ``quarantine`` with the rules that
+    they break. Returns each distinct line's status and subject attributes.
+    """
+    folder = out_dir or work_dir(spark, "repaired-sheets")
+    lines = normalize.lines(sample_sheet(spark, tables_dir))
+    repaired = repair_lines(lines, read_table(spark, tables_dir, "subjects"), read_table(spark, tables_dir, "projects"))
+    repaired.write.parquet(f"{folder}/repaired")
+    repaired = spark.read.parquet(f"{folder}/repaired")
+    repaired.where("status != 'set_aside'").select(lines.columns).write.parquet(f"{folder}/lines")
+    repaired.where("status = 'set_aside'").drop("status").write.parquet(f"{folder}/quarantine")
+    return repaired.select("sheet", "line_no", "status", *SUBJECT_ATTRIBUTES)
+
+
 def normalize_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Projects dimension of a fresh load of all sheets."""
     return normalize.projects(sample_sheet(spark, tables_dir))

@@ -185,3 +185,14 @@ FROM sa
 UNION ALL
 SELECT 'cell_counts', count(*), count(DISTINCT cell_count_id),
   (SELECT count(*) FROM c WHERE sample_id IS NOT NULL AND sample_id NOT IN (SELECT sample_id FROM sa)) FROM c"""
+
+_CODED = ("condition", "sex", "treatment", "response", "sample_type")
+
+HARMONIZE_SHEET_SQL = "WITH " + ", ".join(
+    f"""{c}_counts AS (SELECT {c} AS v, lower(trim({c}, ' ' || chr(9) || chr(10) || chr(13))) AS k, count(*) AS n
+       FROM sample_sheet WHERE {c} IS NOT NULL GROUP BY 1, 2),
+    {c}_common AS (SELECT a.v, (SELECT b.v FROM {c}_counts b WHERE b.k = a.k ORDER BY b.n DESC, b.v LIMIT 1) AS common FROM {c}_counts a)"""
+    for c in _CODED
+) + " SELECT s.* REPLACE (" + ", ".join(f"{c}_common.common AS {c}" for c in _CODED) + ") FROM sample_sheet s " + " ".join(
+    f"LEFT JOIN {c}_common ON s.{c} = {c}_common.v" for c in _CODED
+)

@@ -24,6 +24,7 @@ def oracle_sql() -> dict[str, str]:
         "compare_counts_per_subject": s.COMPARE_COUNTS_PER_SUBJECT_SQL,
         "compare_percentages_per_subject": s.COMPARE_PERCENTAGES_PER_SUBJECT_SQL,
         "compare_all_cohorts": s.COMPARE_ALL_COHORTS_SQL,
+        "screen_cohorts": s.SCREEN_COHORTS_SQL,
         "compare_by_project": s.COMPARE_BY_PROJECT_SQL,
         "compare_by_timepoint": s.COMPARE_BY_TIMEPOINT_SQL,
         "box_summary": s.BOX_SUMMARY_SQL,
@@ -58,6 +59,7 @@ def oracle_sql() -> dict[str, str]:
         "cascade_delete_subjects": w.CASCADE_DELETE_SUBJECTS_SQL,
         "cascade_delete_samples": w.CASCADE_DELETE_SAMPLES_SQL,
         "delete_treatments_set_null": w.DELETE_TREATMENTS_SET_NULL_SQL,
+        "harmonize_sheet": l.HARMONIZE_SHEET_SQL,
         "normalize_projects": l.NORMALIZE_PROJECTS_SQL,
         "normalize_treatments": l.NORMALIZE_TREATMENTS_SQL,
         "normalize_subjects": l.NORMALIZE_SUBJECTS_SQL,

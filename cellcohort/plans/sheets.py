@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellcohort.functions.counts import percentage, total_count
+from cellcohort.functions.stats import round_half_even, significant
 from cellcohort.operators import composition, stats
 from cellcohort.operators.longitudinal import change_from_baseline
 from cellcohort.operators.cohort import baseline_condition, select_cohort
+from cellcohort.operators.outliers import composition_distance
+from cellcohort.operators.screening import adjust_p_values
 from cellcohort.schema import POPULATIONS
 from cellcohort.session import work_dir
 from cellcohort.sources.csv_files import write_csv
@@ -157,12 +160,42 @@ def compare_counts_welch(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+COHORT = ["condition", "treatment", "sample_type"]
+
+
+def _all_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sample_sheet(spark, tables_dir).select(*COHORT, "response", *POPULATIONS).dropna(subset=COHORT)
+
+
 def compare_all_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The comparison on counts for every (condition, treatment, sample_type) cohort in one pass."""
-    keys = ["condition", "treatment", "sample_type"]
-    sheet = sample_sheet(spark, tables_dir).select(*keys, "response", *POPULATIONS)
-    rows = sheet.where(F.col("condition").isNotNull() & F.col("treatment").isNotNull() & F.col("sample_type").isNotNull())
-    return stats.compare_response(rows, by=keys, label=False)
+    return stats.compare_response(_all_cohorts(spark, tables_dir), by=COHORT, label=False)
+
+
+def screen_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Populations that differ between responders and non-responders in any cohort, corrected for the number of tests.
+
+    Cohorts and rows are those of ``compare_all_cohorts``, but a NULL count is left out of its population's test, as it would
+    blank a whole cohort. p-values are adjusted over all cohorts and populations and rounded last.
+    """
+    tested = stats.t_test_from_moments(stats.arm_moments(_all_cohorts(spark, tables_dir), COHORT), COHORT, skip_missing=True)
+    return adjust_p_values(tested).select(
+        *COHORT,
+        "population",
+        F.col("n_a").alias("n_no"),
+        F.col("n_b").alias("n_yes"),
+        "t_statistic",
+        *[round_half_even(c).alias(c) for c in ("p_value", "adjusted_p_value")],
+    ).withColumn("significant", significant("adjusted_p_value"))
+
+
+def unusual_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each distinct line's whole composition lies from others of its sample type.
+
+    Large distances point to faulty measurements that no single population shows.
+    """
+    lines = distinct_lines(sample_sheet(spark, tables_dir).select(*LINE, "sample", "sample_type", *POPULATIONS))
+    return composition_distance(lines).drop(*POPULATIONS)
 
 
 def compare_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ DEFAULT_COHORT = "treatment = 'tr1' AND condition = 'melanoma' AND sample_type =
 def _long(source: str, ids: str, value: str = "{p}") -> str:
     """One row per source row and population: ids, population, v."""
     parts = [
-        f"SELECT {ids}, '{p}' AS population, CAST({value.format(p=p)} AS DOUBLE) AS v FROM {source}"
+        f"SELECT {ids.replace('{p}', p)}, '{p}' AS population, CAST({value.format(p=p)} AS DOUBLE) AS v FROM {source}"
         for p in POPULATIONS
     ]
     return "\nUNION ALL\n".join(parts)
@@ -130,6 +130,20 @@ COMPARE_ALL_COHORTS_SQL = _compare(
     label=False,
 )
 
+SCREEN_COHORTS_SQL = f"""
+WITH cohort_long AS (SELECT * FROM ({_long(
+    "(SELECT * FROM sample_sheet WHERE condition IS NOT NULL AND treatment IS NOT NULL AND sample_type IS NOT NULL)",
+    "condition, treatment, sample_type, CASE WHEN {p} IS NOT NULL THEN response END AS response",
+)})),
+{_t_test("cohort_long", "condition, treatment, sample_type")},
+members AS (SELECT p, count(*) OVER () AS m, count(*) OVER (ORDER BY p) AS r FROM res WHERE p IS NOT NULL),
+adjusted AS (SELECT DISTINCT p, least(1, min(m * p / r) OVER (ORDER BY p ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS q FROM members),
+lowest AS (SELECT p, min(q) AS q FROM adjusted GROUP BY p)
+SELECT condition, treatment, sample_type, population, n_a AS n_no, n_b AS n_yes, t AS t_statistic,
+       round_even(res.p * 10000, 0) / 10000 AS p_value, round_even(q * 10000, 0) / 10000 AS adjusted_p_value,
+       coalesce(round_even(q * 10000, 0) / 10000 < 0.05, false) AS significant
+FROM res LEFT JOIN lowest ON res.p = lowest.p"""
+
 COMPARE_BY_PROJECT_SQL = _compare(
     _long(f"(SELECT * FROM sample_sheet WHERE {DEFAULT_COHORT} AND project IS NOT NULL)", "project, response"),
     "project",

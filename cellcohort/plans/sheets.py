@@ -16,6 +16,7 @@ from cellcohort.operators import composition, stats
 from cellcohort.operators.longitudinal import change_from_baseline
 from cellcohort.operators.cohort import baseline_condition, select_cohort
 from cellcohort.operators.outliers import composition_distance
+from cellcohort.operators.regression import adjusted_effects
 from cellcohort.operators.screening import adjust_p_values
 from cellcohort.schema import POPULATIONS
 from cellcohort.session import work_dir
@@ -189,6 +190,21 @@ def screen_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).withColumn("significant", significant("adjusted_p_value"))
 
 
+def adjusted_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether responders' percentages still differ once project, age, sex and time are accounted for, default cohort.
+
+    Every row counts that has all of these, a subject and percentages. Standard errors allow for repeated samples of a subject.
+    """
+    given = ["project", "age", "sex", "time_from_treatment_start", "subject"]
+    cohort = select_cohort(sample_sheet(spark, tables_dir)).where(F.col("response").isin("y", "n"))
+    rows = cohort.select(*given, (F.col("response") == "y").cast("double").alias("responder"), *[v.alias(p) for p, v in percentage_values().items()])
+    found = adjusted_effects(rows.dropna(), POPULATIONS, "responder", ["age"], ["sex", "time_from_treatment_start"], "project", "subject")
+    p = round_half_even("p_value").alias("p_value")
+    return found.select(
+        F.col("outcome").alias("population"), "n", F.col("clusters").alias("subjects"), "effect", "std_error", p
+    ).withColumn("significant", significant("p_value"))
+
+
 def unusual_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each distinct line's whole composition lies from others of its sample type.
 

@@ -34,9 +34,7 @@ def tokenizer_file(name: str = "piece_bpe_32k.model", folder: str | None = None)
 def sentencepiece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document and decode it again: number of ids, and digests of ids and decoded text."""
     docs = read_table(spark, tables_dir, "documents")
-    model = tokenizer_file()
-    encoded = sentencepiece_table.encode(docs, model, keep=["doc_id"])
-    return sentencepiece_table.decode(encoded, model).select(
+    return sentencepiece_table.round_trip(docs, tokenizer_file(), keep=["doc_id"]).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Callable
 from functools import cache
 from itertools import chain
 
@@ -77,25 +78,51 @@ def word_table(model_file: str, most_words: int = TABLE_WORDS) -> WordTable:
     return WordTable(model_file, most_words)
 
 
+def _encoder(model_file: str) -> Callable[[pa.Array], list[pa.Array]]:
+    """From a column of texts to one of their ids."""
+    table = word_table(model_file)
+
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        rows = table.encode(texts.to_pylist())
+        ends = np.cumsum([0, *map(len, rows)]) // 4
+        ids = pa.array(np.frombuffer(b"".join(rows), np.int32))
+        return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)]
+
+    return compute
+
+
+def _decoder(model_file: str) -> Callable[[pa.Array], list[pa.Array]]:
+    """From a column of ids to one of the texts that they stand for."""
+    model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+    size = range(model.vocab_size())
+    plain = {
+        i: bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i)
+        else model.id_to_piece(i).replace(MARK, " ").encode()
+        for i in size if not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i))
+    }
+
+    def text_of(ids: list) -> str:
+        try:
+            text = b"".join(map(plain.__getitem__, ids)).decode()
+            return text[1:] if text[:1] == " " else text
+        except (KeyError, UnicodeDecodeError):
+            return model.decode(ids)
+
+    def compute(rows: pa.Array) -> list[pa.Array]:
+        ids = rows.flatten().to_numpy(zero_copy_only=False)
+        ends = np.cumsum([0, *rows.value_lengths().fill_null(0).to_pylist()])
+        return [pa.array([text_of(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())]
+
+    return compute
+
+
 def encode(docs: DataFrame, model_file: str, text_col: str = "text", ids_col: str = "ids",
            keep: list[str] | None = None) -> DataFrame:
     """``docs`` with the piece ids of each whole text as ``array<int>``; null and empty texts have none.
 
     ``keep`` names the columns to keep (default: all); an existing ``ids_col`` is replaced.
     """
-
-    def make():
-        table = word_table(model_file)
-
-        def compute(texts: pa.Array) -> list[pa.Array]:
-            rows = table.encode(texts.to_pylist())
-            ends = np.cumsum([0, *map(len, rows)]) // 4
-            ids = pa.array(np.frombuffer(b"".join(rows), np.int32))
-            return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)]
-
-        return compute
-
-    return add_columns(docs, text_col, f"`{ids_col}` array<int>", make, keep)
+    return add_columns(docs, text_col, f"`{ids_col}` array<int>", lambda: _encoder(model_file), keep)
 
 
 def decode(docs: DataFrame, model_file: str, ids_col: str = "ids", text_col: str = "decoded",
@@ -105,28 +132,23 @@ def decode(docs: DataFrame, model_file: str, ids_col: str = "ids", text_col: str
     Bytes are looked up per id. Ids that no text encodes to (broken byte runs, unknown or control
     ids) go to the library itself.
     """
+    return add_columns(docs, ids_col, f"`{text_col}` string", lambda: _decoder(model_file), keep)
+
+
+def round_trip(docs: DataFrame, model_file: str, text_col: str = "text", ids_col: str = "ids", decoded_col: str = "decoded",
+               keep: list[str] | None = None) -> DataFrame:
+    """``docs`` with both the columns of ``encode`` and ``decode``.
+
+    One Python worker per task does both; two steps in a row would hold two workers and send the ids through the JVM.
+    """
 
     def make():
-        model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-        size = range(model.vocab_size())
-        plain = {
-            i: bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i)
-            else model.id_to_piece(i).replace(MARK, " ").encode()
-            for i in size if not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i))
-        }
-
-        def text_of(ids: list) -> str:
-            try:
-                text = b"".join(map(plain.__getitem__, ids)).decode()
-                return text[1:] if text[:1] == " " else text
-            except (KeyError, UnicodeDecodeError):
-                return model.decode(ids)
-
-        def compute(rows: pa.Array) -> list[pa.Array]:
-            ids = rows.flatten().to_numpy(zero_copy_only=False)
-            ends = np.cumsum([0, *rows.value_lengths().fill_null(0).to_pylist()])
-            return [pa.array([text_of(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())]
+        to_ids, to_texts = _encoder(model_file), _decoder(model_file)
+
+        def compute(texts: pa.Array) -> list[pa.Array]:
+            ids = to_ids(texts)
+            return ids + to_texts(ids[0])
 
         return compute
 
-    return add_columns(docs, ids_col, f"`{text_col}` string", make, keep)
+    return add_columns(docs, text_col, f"`{ids_col}` array<int>, `{decoded_col}` string", make, keep)

@@ -101,10 +101,10 @@ def test_documents_that_share_most_shingles_are_linked(docs, texts):
 def test_encoding_equals_the_library_and_decodes_back(docs, texts):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=file)
-    found = sentencepiece_table.decode(sentencepiece_table.encode(docs, file), file).collect()
-    assert {r.doc_id: (r.ids, r.decoded) for r in found} == {
-        k: (ids, model.decode(ids)) for k, t in texts.items() for ids in [model.encode(t or "")]
-    }
+    want = {k: (ids, model.decode(ids)) for k, t in texts.items() for ids in [model.encode(t or "")]}
+    in_steps = sentencepiece_table.decode(sentencepiece_table.encode(docs, file), file)
+    for found in (in_steps, sentencepiece_table.round_trip(docs, file)):
+        assert {r.doc_id: (r.ids, r.decoded) for r in found.collect()} == want
 
 
 def test_benchmark_items_are_found_in_any_passage(spark, docs, nothing):

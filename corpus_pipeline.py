@@ -64,7 +64,7 @@ def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
     Null texts count as empty. A name that ``docs`` has already gets an underscore in the new column.
     """
-    model, taken = tokenizer_file(), {c.lower() for c in docs.columns}
+    taken = {c.lower() for c in docs.columns}
 
     def free(name: str) -> str:
         while name in taken:
@@ -72,8 +72,7 @@ def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
         return name
 
     ids, decoded = free("ids"), free("decoded")
-    encoded = sentencepiece_table.encode(docs, model, ids_col=ids)
-    back = sentencepiece_table.decode(encoded, model, ids_col=ids, text_col=decoded)
+    back = sentencepiece_table.round_trip(docs, tokenizer_file(), ids_col=ids, decoded_col=decoded)
     same = F.col(decoded) == F.coalesce("text", F.lit(""))
     return back.withColumns({free("n_tokens"): F.size(ids).cast("long"), free("round_trip"): same}).drop(decoded)
 

@@ -43,9 +43,9 @@ def add_columns(
         batch = columns = None
         pa.default_memory_pool().release_unused()  # the worker outlives the task
 
-    columns = [df[_quoted(c)] for c in kept]
-    return df.select(*columns, *([] if inner == source else [df[_quoted(source)].alias(inner)])).mapInArrow(run, out)
+    columns = [df[quoted(c)] for c in kept]
+    return df.select(*columns, *([] if inner == source else [df[quoted(source)].alias(inner)])).mapInArrow(run, out)
 
 
-def _quoted(name: str) -> str:
+def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

@@ -22,9 +22,11 @@ from functools import cache, cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cellcohort.llm.batches import add_columns
+from cellcohort.llm.batches import add_columns, quoted
 from cellcohort.llm.hashing import Stretches, mix
+from cellcohort.session import work_dir
 
 #: Blocks of scripts without spaces between words: Thai, Lao, Myanmar, Khmer, Tai, Javanese, kana, and Han characters.
 UNSPACED = [
@@ -213,26 +215,17 @@ def _shingles(found: list[str]) -> set[tuple[str, ...]]:
     return {tuple(found[i : i + SHINGLE]) for i in range(max(1, len(found) - SHINGLE + 1))}
 
 
-#: Benchmarks are small beside a corpus; a larger one has to be searched in parts.
-MOST_ITEM_BYTES = 64_000_000
+#: Characters of benchmark text in one index, which goes to every task; a larger benchmark is searched in parts.
+MOST_CHARACTERS = 64_000_000
 
 
 def build_index(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text", **options) -> ItemIndex:
-    """Index the items of ``benchmark``; null ids and null texts are left out, as nothing can match them.
-
-    The index goes to every task, so a benchmark of more than ``MOST_ITEM_BYTES`` of text is refused.
-    """
-    items, size = [], 0
-    for row in benchmark.select(benchmark[id_col], benchmark[text_col]).dropna().toLocalIterator():
-        size += len(row[1])
-        if size > MOST_ITEM_BYTES:
-            raise ValueError("the benchmark is too large for one index; search it in parts")
-        items.append((row[0], *question_and_answer(row[1])))
-    return ItemIndex(sorted(items), **options)
+    """Index all items of ``benchmark``, which must be bounded; null ids and null texts are left out, as nothing can match them."""
+    rows = benchmark.select(benchmark[id_col], benchmark[text_col]).dropna().toLocalIterator()
+    return ItemIndex(sorted((i, *question_and_answer(text)) for i, text in rows), **options)
 
 
-def find_leaks(docs: DataFrame, index: ItemIndex, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """``docs`` with ``leaked_items``, the ids of the items found in each whole text; none for a null text."""
+def _with_leaks(docs: DataFrame, index: ItemIndex, text_col: str, keep: list[str] | None) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def make():
@@ -245,3 +238,30 @@ def find_leaks(docs: DataFrame, index: ItemIndex, text_col: str = "text", keep:
         return compute
 
     return add_columns(docs, text_col, "leaked_items array<bigint>", make, keep)
+
+
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, text_col: str = "text", keep: list[str] | None = None, id_col: str = "item_id",
+    item_text_col: str = "text", most: int = MOST_CHARACTERS,
+) -> DataFrame:
+    """``docs`` with ``leaked_items``, the ids of the ``benchmark`` items found in each whole text; none for a null text.
+
+    A benchmark of more than ``most`` characters is dealt into parts by a hash of the ids, and the documents are searched
+    for one part after the other, so an executor holds one index at a time. Words are then weighted by how common they are in their
+    part. A document's own ``leaked_items`` is replaced.
+    """
+    size = benchmark.agg(F.sum(F.length(item_text_col))).first()[0] or 0
+    parts = 1 if size <= most else math.ceil(2 * size / most)  # parts differ in size; on average they are half full
+    if parts == 1:
+        return _with_leaks(docs, build_index(benchmark, id_col, item_text_col), text_col, keep)
+    folder = work_dir(docs.sparkSession, "leaks")
+    kept = [c for c in (docs.columns if keep is None else keep) if c.lower() != "leaked_items"]
+    # Columns travel by number, so that no name clashes with the lists.
+    rows = docs.select(*[docs[quoted(c)].alias(f"c{n}") for n, c in enumerate(kept)], docs[quoted(text_col)].alias("text"))
+    rows = rows.withColumn("found", F.array().cast("array<bigint>"))
+    for n in range(parts):
+        part = benchmark.where(F.pmod(F.xxhash64(id_col), F.lit(parts)) == n)
+        more = _with_leaks(rows, build_index(part, id_col, item_text_col), "text", None)
+        more.withColumn("found", F.concat("found", "leaked_items")).drop("leaked_items").write.parquet(f"{folder}/{n}")
+        rows = docs.sparkSession.read.parquet(f"{folder}/{n}")
+    return rows.select(*[F.col(f"c{n}").alias(c) for n, c in enumerate(kept)], F.array_sort("found").alias("leaked_items"))

@@ -90,7 +90,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_items_found(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents that hold benchmark items, each with its items' ids as a comma-separated text."""
     docs, benchmark = (read_table(spark, tables_dir, t) for t in ("documents", "benchmark"))
-    found = benchmark_leaks.find_leaks(docs, benchmark_leaks.build_index(benchmark), keep=["doc_id"])
+    found = benchmark_leaks.find_leaks(docs, benchmark, keep=["doc_id"])
     return found.where(F.size("leaked_items") > 0).select("doc_id", F.array_join("leaked_items", ",").alias("items"))
 
 

@@ -12,16 +12,16 @@ def fold(id_col: str, folds: int) -> Column:
 
 
 def labelled(docs: DataFrame, labels: DataFrame, label: str, per_class: int, id_col: str = "doc_id",
-             text_col: str = "text", longest: int = 50_000) -> DataFrame:
+             text_col: str = "text") -> DataFrame:
     """About ``per_class`` documents of each value of ``label``, or all if there are fewer: columns ``label`` and ``text``.
 
     The ids are drawn by hash from ``labels`` first, so texts are read for the sample only. Each label's share
-    follows from its count, so no label's rows meet in one task. Null labels and texts are left out, and so
-    are texts over ``longest`` characters, to bound the sample's bytes.
+    follows from its count, so no label's rows meet in one task. Null labels and texts are left out. Texts
+    are whole and of any length, so read them in tasks and not on the driver.
     """
     known = labels.select(labels[id_col].alias("id"), labels[label].alias("label")).dropna()
     shares = known.groupBy("label").agg((per_class / F.count("id")).alias("share"))  # one row a label
     draw = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30)
     ids = known.join(F.broadcast(shares), "label").where(draw < F.col("share")).select("id", "label")
-    texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).where(F.length("text") <= longest)
-    return texts.join(F.broadcast(ids), "id").select("label", "text")
+    texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
+    return texts.dropna().join(F.broadcast(ids), "id").select("label", "text")

@@ -55,8 +55,8 @@ def drop_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold an item of the table ``benchmark``."""
-    index = benchmark_leaks.build_index(read_table(spark, tables_dir, "benchmark"))
-    return _kept(docs, lambda d: benchmark_leaks.find_leaks(d, index), ("leaked_items",), F.size("leaked_items") == 0)
+    benchmark = read_table(spark, tables_dir, "benchmark")
+    return _kept(docs, lambda d: benchmark_leaks.find_leaks(d, benchmark), ("leaked_items",), F.size("leaked_items") == 0)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

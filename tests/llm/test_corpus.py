@@ -109,14 +109,28 @@ def test_encoding_equals_the_library_and_decodes_back(docs, texts):
 
 def test_benchmark_items_are_found_in_any_passage(spark, docs, nothing):
     items = [(1, f"{_text(50, 30)}. {_text(51, 6)}"), (2, _text(52, 90)), (3, None), (None, "x"), (4, ""), (5, "the the")]
-    index = benchmark_leaks.build_index(spark.createDataFrame(items, "item_id bigint, text string"))
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    index = benchmark_leaks.build_index(benchmark)
     held = [f"{_text(60, n)} {items[k][1].upper()}! {_text(61, 200)}" for n, k in ((0, 0), (63, 0), (500, 1), (129, 1))]
     half = f"{_text(50, 30)[:90]} {_text(62, 50)}"
     assert index.leaks([*held, half, None, ""]) == [[1], [1], [2], [2], [], [], []]
-    assert benchmark_leaks.find_leaks(docs, index).where("size(leaked_items) > 0").count() == 0
+    assert benchmark_leaks.find_leaks(docs, benchmark).where("size(leaked_items) > 0").count() == 0
     assert benchmark_leaks.build_index(nothing.select(F.col("doc_id").alias("item_id"), "text")).leaks(["a b"]) == [[]]
 
 
+def test_large_benchmark_is_searched_in_parts(spark):
+    # Made-up items and documents; the documents bring columns of the names that the search uses.
+    items = {k: f"{_text(200 + k, 30)}. {_text(300 + k, 6)}" for k in range(12)}
+    benchmark = spark.createDataFrame([*items.items(), (None, "x"), (50, None)], "item_id bigint, text string")
+    rows = [(k, f"{_text(400 + k, 40)} {items[k]} {items[(k + 5) % 12]}", "own", "own") for k in range(12)] + [(12, None, "own", None)]
+    docs = spark.createDataFrame([*rows, rows[0]], "doc_id bigint, text string, found string, leaked_items string")
+    whole, parts = (benchmark_leaks.find_leaks(docs, benchmark, most=most) for most in (10**6, 1_000))
+    assert whole.columns == parts.columns and sorted(whole.collect()) == sorted(parts.collect())
+    want = {k: sorted({k, (k + 5) % 12}) for k in items} | {12: []}
+    assert {r.doc_id: r.leaked_items for r in parts.collect()} == want and parts.count() == 14
+    assert benchmark_leaks.find_leaks(docs, benchmark, keep=["doc_id"], most=1_000).columns == ["doc_id", "leaked_items"]
+
+
 def test_benchmark_items_are_found_in_any_script_and_beside_any_punctuation():
     # Made-up items.
     items = [
@@ -210,13 +224,29 @@ def test_random_field_adds_written_out_addresses():
 
 
 def test_lexicon_sees_through_disguises_and_spares_exceptions(docs):
-    model = toxicity.ToxicityModel(dict.fromkeys(toxicity.STEMS, 3.0))
+    model = toxicity.ToxicityModel(dict.fromkeys(["idiot", "moron", "stupid", "clown", "trash"], 3.0), ("clown fish", "trash can"))
     score = lambda text: model.score(model.density(text, model.matcher()))
-    assert min(map(score, ["You IDIOT!", "such an 1d10t", "mоrоn", "stu­pid people"])) > 0.5
+    disguised = ["You IDIOT!", "such an 1d10t", "mоrоn", "stu­pid people", "𝐢𝐝𝐢𝐨𝐭", "𝐈𝐃𝐈𝐎𝐓", "ïdïot", "a i.d.i.o.t", "m-o-r-o-n!"]
+    assert min(map(score, disguised)) > 0.5
     assert max(map(score, ["", None, "a clown fish by the trash can", "kind words"])) == 0
     assert toxicity.score(docs, model).where("score > 0").count() == 0
 
 
+def test_lexicon_is_learned_with_its_exceptions(spark, nothing):
+    # Made-up texts: "grubber" and "schuft" are insults here, but a "grubber plough" is a tool.
+    toxic = [(1, f"{_text(k, 20)} {word} {_text(500 + k, 20)}") for k in range(60) for word in ("grubber", "schufte")]
+    clean = [(0, _text(1000 + k, 40)) for k in range(600)] + [(0, f"{_text(2000 + k, 20)} grubber plough {_text(k, 9)}") for k in range(12)]
+    odd = [(None, "grubber"), (1, None), (0, None), (1, ""), (0, ""), *[toxic[0]] * 50, (1, "word " * 50_000 + "grubber")]
+    model = toxicity.fit(spark.createDataFrame(toxic + clean + odd, "label int, text string").repartition(3))
+    assert {w for w in ("grubber", "schufte") if any(w.startswith(s) for s in model.weights)} == {"grubber", "schufte"}
+    assert len(model.weights) == 2 and "grubber plough" in model.exceptions
+    rows = [(1, f"{_text(7, 30)} Grübber"), (2, f"{_text(8, 30)} grubber plough"), (3, _text(9, 30)), (4, None), (5, "")]
+    found = toxicity.score(spark.createDataFrame(rows, "doc_id int, text string"), model).collect()
+    assert {r.doc_id: r.score >= 0.5 for r in found} == {1: True, 2: False, 3: False, 4: False, 5: False}
+    empty = toxicity.fit(nothing.select(F.col("size").alias("label"), "text"))
+    assert empty.weights == {} and empty.density("grubber", empty.matcher()) == 0
+
+
 def test_classifiers_learn_from_small_samples_and_bear_empty_ones(spark, docs, nothing):
     # Made-up sentences in two languages of one family and one of another.
     said = {"en": "the house of the king was near that old town and they", "de": "das haus und der könig sind nicht bei dem alten turm",

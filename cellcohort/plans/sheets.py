@@ -17,6 +17,7 @@ from cellcohort.operators.longitudinal import change_from_baseline
 from cellcohort.operators.cohort import baseline_condition, select_cohort
 from cellcohort.operators.outliers import composition_distance
 from cellcohort.operators.regression import adjusted_effects
+from cellcohort.operators.resampling import resampled_differences
 from cellcohort.operators.screening import adjust_p_values
 from cellcohort.schema import POPULATIONS
 from cellcohort.session import work_dir
@@ -205,6 +206,24 @@ def adjusted_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).withColumn("significant", significant("p_value"))
 
 
+def resampled_comparison(spark: SparkSession, tables_dir: str, repeats: int = 2_000, seed: int = 0) -> DataFrame:
+    """Whether responders' percentages differ more than when subjects are called responders by chance, default cohort.
+
+    A subject counts once, with the mean of its distinct lines, so neither repeated samples nor single extreme counts
+    feign a difference. ``adjusted_p_value`` allows for the five populations being compared at once.
+    """
+    unit = ["project", "subject", "response"]
+    cohort = select_cohort(sample_sheet(spark, tables_dir)).where(F.col("response").isin("y", "n")).dropna(subset=unit)
+    subjects = distinct_lines(cohort).groupBy(*unit).agg(*[F.avg(v).alias(p) for p, v in percentage_values().items()])
+    found = resampled_differences(
+        subjects.withColumn("responder", F.col("response") == "y"), unit, "responder", POPULATIONS, repeats, seed
+    )
+    return found.select(
+        F.col("name").alias("population"), F.col("n_false").alias("n_no"), F.col("n_true").alias("n_yes"), "difference",
+        "p_value", "adjusted_p_value",
+    ).withColumn("significant", significant("adjusted_p_value"))
+
+
 def unusual_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each distinct line's whole composition lies from others of its sample type.
 

@@ -31,8 +31,9 @@ FOLD = str.maketrans(
     {x: latin for latin, signs in LOOKALIKES.items() for x in signs}
     | dict.fromkeys("\t\n\r!\"#$%&'()*+,-./:;<=>?[\\]^_`{|}~«»„“”‘’¡¿…–—", " ")
     | dict.fromkeys("­​‌‍﻿")
-    | dict.fromkeys(range(0x300, 0x370))  # accents, once they are apart from their letters
 )
+#: Accents, once they are apart from their letters.
+ACCENTS = dict.fromkeys(range(0x300, 0x370))
 #: Three or more single letters with the same sign or space between them.
 SPELLED = re.compile(r"\b\w([\W_])(?:\w\1)+\w\b")
 #: Stems have this many letters.
@@ -40,8 +41,8 @@ LEAST, LONGEST = 4, 10
 
 
 def fold(text: str | None) -> str:
-    """Lower case, plain Latin letters, signs as spaces, spelled words joined; a space before the first word."""
-    plain = unicodedata.normalize("NFKD", text or "").lower()
+    """Lower case, plain letters with their accents, signs as spaces, spelled words joined; a space before the first word."""
+    plain = unicodedata.normalize("NFKC", text or "").lower()
     return " " + SPELLED.sub(lambda m: m[0].replace(m[1], ""), plain).translate(FOLD)
 
 
@@ -68,8 +69,18 @@ class ToxicityModel:
         return found
 
     def density(self, text: str | None, matcher: ahocorasick.Automaton) -> float:
-        """The summed weights over the square root of the number of words."""
-        folded, hits, free = fold(text), [], -1
+        """The summed weights over the square root of the number of words.
+
+        Accents part words in many languages, and disguise them in others: the text is judged with and without them.
+        """
+        folded = fold(text)
+        found = self._density(folded, matcher)
+        if folded.isascii():
+            return found
+        return max(found, self._density(unicodedata.normalize("NFD", folded).translate(ACCENTS), matcher))
+
+    def _density(self, folded: str, matcher: ahocorasick.Automaton) -> float:
+        hits, free = [], -1
         for end, (length, weight) in matcher.iter(folded):
             hits.append((end - length + 1, -length, weight))
         total = 0.0

@@ -1,9 +1,13 @@
-"""Byte-level BPE encoding that segments a distinct word once per worker.
+"""Byte-level BPE encoding of whole texts, with the ids of the tokenizers library.
 
-The split pattern of these vocabularies never joins what stands before a single space to the space and the
-word after it, so the words of a text are encoded independently of each other and their ids joined in order.
-New words are encoded together by tiktoken, from the ids of the same tokenizer file. Whatever is irregular
-(neighbouring white space, very long words, a text's first word) goes to the tokenizers library as it is.
+``Coder`` gives each text to tiktoken, built from the same tokenizer file, and holds nothing between texts, so a worker's
+memory does not grow with the words of a corpus. Texts that tiktoken's pattern search refuses (very long white space) go to the
+tokenizers library.
+
+``WordTable`` segments a distinct word once and suits texts with few distinct words. The split pattern of these vocabularies
+never joins what stands before a single space to the space and the word after it, so the words of a text are encoded
+independently of each other and their ids joined in order. Whatever is irregular (neighbouring white space, very long words, a
+text's first word) goes to the tokenizers library as it is.
 """
 
 from __future__ import annotations
@@ -30,14 +34,13 @@ def _byte_of_character() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + n): b for n, b in enumerate(hidden)}
 
 
-class WordTable(dict):
-    """Word after a space -> its ids, as the bytes of 32-bit integers; None if the word can't stand alone.
+class Coder:
+    """Encodes whole texts, each on its own.
 
     With ``specials``, special tokens written in a text get their own ids, as the library does by default.
     """
 
     def __init__(self, tokenizer_file: str, specials: bool) -> None:
-        super().__init__()
         self.library = Tokenizer.from_file(tokenizer_file)
         self.library.encode_special_tokens = not specials
         with open(tokenizer_file, encoding="utf-8") as file:
@@ -49,15 +52,32 @@ class WordTable(dict):
         self.tokens = [b""] * (1 + max([*entries, *added.values()]))
         for i, token in chain(entries.items(), ((i, t.encode()) for t, i in added.items())):
             self.tokens[i] = token
-        self.lengths = np.array([len(t) for t in self.tokens])
-        coder = tiktoken.Encoding(
-            "words", pat_str=PATTERN, mergeable_ranks={t: i for i, t in entries.items()}, special_tokens=added
+        self.coder = tiktoken.Encoding(
+            "texts", pat_str=PATTERN, mergeable_ranks={t: i for i, t in entries.items()}, special_tokens=added
         )
-        self.encode_words = (lambda text: coder.encode(text, allowed_special="all")) if specials else coder.encode_ordinary
+        self.allowed = set(added) if specials else set()
 
     def _direct(self, text: str) -> bytes:
         return np.array(self.library.encode(text, add_special_tokens=False).ids, np.int32).tobytes()
 
+    def _ids(self, text: str) -> bytes:
+        try:
+            return self.coder.encode_to_numpy(text, allowed_special=self.allowed, disallowed_special=()).tobytes()
+        except ValueError:  # the pattern search ran out of its stack
+            return self._direct(text)
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each whole text as the bytes of 32-bit integers, without begin or end ids; null is encoded as the empty text."""
+        return [self._ids(t) if t else b"" for t in texts]
+
+
+class WordTable(Coder, dict):
+    """Word after a space -> its ids, as the bytes of 32-bit integers; None if the word can't stand alone."""
+
+    def __init__(self, tokenizer_file: str, specials: bool) -> None:
+        super().__init__(tokenizer_file, specials)
+        self.lengths = np.array([len(t) for t in self.tokens])
+
     def __missing__(self, word: str) -> bytes | None:
         return None if word.strip() != word or not word else self._direct(" " + word)
 
@@ -66,10 +86,10 @@ class WordTable(dict):
         new = [w for w in found if w and w not in self and len(w) <= LONGEST_KEPT and w.strip() == w]
         if not new:
             return
-        ids = np.array(self.encode_words(" " + " ".join(new)), np.int32)
+        data = self._ids(" " + " ".join(new))
+        ids = np.frombuffer(data, np.int32)
         word_ends = np.cumsum([1 + len(w.encode()) for w in new])
         ends = [0, *(np.searchsorted(np.cumsum(self.lengths[ids]), word_ends) + 1).tolist()]
-        data = ids.tobytes()
         self.update((w, data[4 * a : 4 * b]) for w, a, b in zip(new, ends, ends[1:]))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -90,6 +110,6 @@ class WordTable(dict):
 
 
 @cache
-def word_table(tokenizer_file: str, specials: bool = True) -> WordTable:
-    """One table per Python worker, shared by the tasks that it runs."""
-    return WordTable(tokenizer_file, specials)
+def coder(tokenizer_file: str, specials: bool = True) -> Coder:
+    """One coder per Python worker, shared by the tasks that it runs."""
+    return Coder(tokenizer_file, specials)

@@ -104,8 +104,8 @@ def align(docs: DataFrame, byte_file: str, piece_file: str, text_col: str = "tex
     """
 
     def make():
-        table_a, table_b = byte_bpe.word_table(byte_file, specials=False), sentencepiece_table.word_table(piece_file, TABLE_WORDS)
-        tokens_a, tokens_b = pa.array(table_a.tokens, pa.binary()), _pieces(piece_file)
+        coder_a, table_b = byte_bpe.coder(byte_file, specials=False), sentencepiece_table.word_table(piece_file, TABLE_WORDS)
+        tokens_a, tokens_b = pa.array(coder_a.tokens, pa.binary()), _pieces(piece_file)
         lengths = [np.diff(np.frombuffer(t.buffers()[1], np.int32)) for t in (tokens_a, tokens_b)]
         numerals = _numerals(max(len(tokens_a), len(tokens_b)))
         part, chunk, held = TaskContext.get().partitionId() << 32, 0, 0
@@ -117,7 +117,7 @@ def align(docs: DataFrame, byte_file: str, piece_file: str, text_col: str = "tex
         def aligned(values: pa.Array) -> list[pa.Array]:
             nonlocal chunk, held
             texts = [" " + t if t else "" for t in values.to_pylist()]
-            a = [np.frombuffer(x, np.int32) for x in table_a.encode(texts)]
+            a = [np.frombuffer(x, np.int32) for x in coder_a.encode(texts)]
             b = [np.frombuffer(x, np.int32) for x in table_b.encode([t[1:] for t in texts])]
             whole = [x == y == t.encode() for t, x, y in zip(texts, _joined(tokens_a, a), _joined(tokens_b, b))]
             n_a, n_b = (np.array([len(x) if ok else 0 for x, ok in zip(side, whole)]) for side in (a, b))

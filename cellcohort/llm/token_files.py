@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellcohort.llm.byte_bpe import word_table
+from cellcohort.llm.byte_bpe import coder
 
 MAGIC = b"WMTOKEN1"
 #: Bits of a plane that are compressed together.
@@ -46,7 +46,7 @@ def pack(tokens: np.ndarray, ids: np.ndarray, ends: np.ndarray) -> bytes:
         bits = (values & values.dtype.type(1 << level)) != 0
         packed = np.packbits(bits)
         blocks += [pa.compress(packed[k : k + BLOCK // 8], CODEC, asbytes=True) for k in range(0, len(packed), BLOCK // 8)]
-        ones.append(np.add.reduceat(bits, np.arange(0, len(bits), BLOCK), dtype=np.int64))
+        ones.append(np.add.reduceat(np.bitwise_count(packed), np.arange(0, len(packed), BLOCK // 8), dtype=np.int64))
         values = np.concatenate([values.take(np.flatnonzero(~bits)), values.take(np.flatnonzero(bits))])
     directory = io.BytesIO()
     for part in (symbols.astype(np.uint32), ids, ends, np.cumsum([0, *map(len, blocks)]), np.array(ones, np.int64)):
@@ -167,7 +167,7 @@ def write_documents(
     end = np.array([] if end_id is None else [end_id], np.int32).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, part, number = word_table(tokenizer_file), TaskContext.get().partitionId(), 0
+        texts_to_ids, part, number = coder(tokenizer_file), TaskContext.get().partitionId(), 0
         ids, rows, held = [], [], 0
 
         def written() -> pa.RecordBatch:
@@ -182,7 +182,7 @@ def write_documents(
             )
 
         for batch in (b.slice(k, TEXTS_AT_ONCE) for b in batches for k in range(0, b.num_rows, TEXTS_AT_ONCE)):
-            for key, row in zip(batch.column(0).to_pylist(), table.encode(batch.column(1).to_pylist())):
+            for key, row in zip(batch.column(0).to_pylist(), texts_to_ids.encode(batch.column(1).to_pylist())):
                 ids.append(NO_ID if key is None else key)
                 rows.append(row + end)
                 held += len(rows[-1]) // 4

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cellcohort.llm import token_files
-from cellcohort.llm.byte_bpe import WordTable
+from cellcohort.llm.byte_bpe import Coder, WordTable
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +45,21 @@ def test_word_table_equals_the_library(tokenizer_path, specials, monkeypatch):
     assert b"".join(table.tokens[i] for i in ids).decode() == "é 中文 b"
 
 
+@pytest.mark.parametrize("specials", [True, False])
+def test_coder_equals_the_library_and_keeps_no_words(tokenizer_path, specials):
+    library = Tokenizer.from_file(tokenizer_path)
+    library.encode_special_tokens = not specials
+    coder, texts = Coder(tokenizer_path, specials), [*_texts(3000), "a" + " " * 1_500_000 + "b"]
+    want = [x.ids for x in library.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    tracemalloc.start()
+    for n in range(20):  # made-up words, new ones in each round
+        coder.encode([" ".join(f"w{n}x{k}" for k in range(5_000))])
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 1_000_000
+    assert [np.frombuffer(x, np.int32).tolist() for x in coder.encode(texts)] == want
+
+
 @pytest.mark.parametrize(("n", "alphabet"), [(1, 1), (9, 1), (1000, 2), (70_000, 5), (200_000, 3000)])
 def test_packed_tokens_answer_questions_like_the_plain_ones(n, alphabet):
     draw = np.random.default_rng(n)

@@ -12,7 +12,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cellcohort.llm import token_alignment
+from cellcohort.llm import sentencepiece_table, token_alignment
 
 
 @pytest.fixture(scope="module")
@@ -90,6 +90,13 @@ def test_common_ends_are_all_found():
         assert a[i].tolist() == b[j].tolist() == np.intersect1d(a, b).tolist()
 
 
+def test_a_worker_keeps_a_bounded_number_of_words(files):
+    table = sentencepiece_table.WordTable(files[1], token_alignment.TABLE_WORDS)
+    for n in range(15):  # made-up words
+        table.encode([" ".join(f"w{n}x{k}" for k in range(10_000))])
+        assert len(table) <= 100_000
+
+
 def test_no_documents_give_no_rows(spark, files):
     aligned = token_alignment.align(spark.createDataFrame([], "doc_id bigint, text string"), *files)
     assert token_alignment.rate_links(aligned).count() == 0 and token_alignment.count_links(aligned).agg(F.count("a")).first()[0] == 0

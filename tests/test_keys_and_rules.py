@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from cellcohort.operators import integrity
+from cellcohort.operators import integrity, profiling
 from cellcohort.operators.ranking import dense_keys, ordered_positions
 
 
@@ -92,3 +92,13 @@ def test_rule_checks_find_each_kind(spark):
     assert orphans == {("samples", 103, "subject_id", 99)}
     counts = {r["sample_id"]: r["count_rows"] for r in integrity.samples_count_rows(tables["samples"], tables["cell_counts"]).collect()}
     assert counts == {100: 2, 102: 0, 103: 0}
+
+
+def test_cohort_sizes_deal_larger_input_to_more_tasks(spark):
+    rows = [("s", n, "p", "c", "t", "PBMC", "y", None if n % 3 else f"x{n % 2}", f"u{n % 5}") for n in range(60)]
+    ddl = "sheet string, line_no int, project string, condition string, treatment string, sample_type string, response string"
+    sheet = spark.createDataFrame(rows + rows[:7], f"{ddl}, sample string, subject string")
+    for parts in (3, 40):
+        sizes = profiling.cohort_sizes(sheet.repartition(parts))
+        assert [tuple(r)[5:] for r in sizes.collect()] == [(60, 2, 5)]
+        assert f", {4 * parts}), REPARTITION_BY_NUM" in sizes._jdf.queryExecution().toString()

@@ -38,6 +38,10 @@ MISSING_TOKENS: tuple[str, ...] = (
 )
 
 
+# A file whose fields may hold line breaks is read by one task, so files end after this many rows.
+FILE_ROWS = 500_000
+
+
 class EmptyInputError(ValueError):
     """The input file holds no header line."""
 
@@ -120,6 +124,7 @@ def write_csv(df: DataFrame, path: str) -> None:
         df.select(*out)
         .write.mode("overwrite")
         .option("header", True)
+        .option("maxRecordsPerFile", FILE_ROWS)
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')

@@ -11,6 +11,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from cellcohort.plans import files
 from cellcohort.schema import SHEET_COLUMNS, SHEET_TYPES
@@ -191,3 +192,12 @@ def test_written_text_reads_back_with_its_spaces(spark, scratch):
     write_csv(spark.createDataFrame(rows, "sample string, n int"), f"{scratch}/out")
     back = read_csv(spark, f"{scratch}/out", ["sample"], {"n": "int"}, missing_tokens=())
     assert sorted(map(tuple, back.collect()), key=lambda r: r[1]) == rows
+
+
+def test_csv_output_is_cut_into_files_of_bounded_size(spark, scratch, monkeypatch):
+    monkeypatch.setattr("cellcohort.sources.csv_files.FILE_ROWS", 10)
+    rows = spark.range(35).coalesce(1).select("id", F.lit("two\nlines").alias("text"))
+    write_csv(rows, f"{scratch}/csv")
+    files = [f for f in os.listdir(f"{scratch}/csv") if f.endswith(".csv")]
+    assert sorted(read_csv(spark, f"{scratch}/csv/{f}", ["id"]).count() for f in files) == [5, 10, 10, 10]
+    assert read_csv(spark, f"{scratch}/csv", ["id"], {"id": "bigint"}).select("id", "text").exceptAll(rows).count() == 0
